@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from kitfeed.functions import ci
 from kitfeed.operators import assemblies as A
+from kitfeed.operators import audits as AU
+from kitfeed.operators import kits as K
 from kitfeed.operators import listings as L
+from kitfeed.operators import reports as R
 from kitfeed.operators import stock as S
+from kitfeed.operators import tokens as TK
 from kitfeed.operators.rules import Rules
 from kitfeed.plans.feed import FeedInputs, FeedPlan
 from kitfeed.plans.publish import output_root, publish_snapshot
@@ -174,3 +178,164 @@ def feed_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first 1,000 feed rows by listing id (null first), to look at before sending."""
     feed = _plan(spark, source_dir).feed
     return feed.orderBy(F.col("listing_id").asc_nulls_first()).limit(1000)
+
+
+# Audits of rules and matches ----------------------------------------------
+
+
+
+def missing_cost_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellable parts and kits whose cost is missing or below one."""
+    return AU.missing_cost_audit(_plan(spark, source_dir).sellable)
+
+
+def watchlist_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellable rows of watched part families, in part order."""
+    p = _plan(spark, source_dir)
+    return AU.watchlist_audit(p.sellable, p.rules)
+
+
+def destocked_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Base parts withheld by de-stock rules, with the quantity they would have offered."""
+    p = _plan(spark, source_dir)
+    return AU.destocked_parts(p.stacked, p.rules)
+
+
+def capped_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parts and kits whose quantity a cap rule lowered."""
+    p = _plan(spark, source_dir)
+    return AU.capped_parts(p.stacked, p.rules)
+
+
+def blocked_assemblies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kits held out by block rules, with their unblocked quantity."""
+    return AU.blocked_assemblies(_plan(spark, source_dir).assembly_capacity)
+
+
+def unmatched_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Single-unit listings sent with quantity 0 because nothing matches their key."""
+    p = _plan(spark, source_dir)
+    return AU.unmatched_listings(p.listing_stock, p.inputs.listings)
+
+
+def rejected_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings the feed never sends, with the reason."""
+    return L.rejected_listings(as_sources(source_dir).read(spark, "listing_sets"))
+
+
+def unlisted_stocked_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue parts with sellable stock that no single-unit listing offers."""
+    p = _plan(spark, source_dir)
+    return AU.unlisted_stocked_parts(p.sellable, p.eligible, p.rules.listing_suffix)
+
+
+def feed_summary_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed totals per product line."""
+    p = _plan(spark, source_dir)
+    return AU.feed_summary_by_product_line(p.feed, p.eligible)
+
+
+def listing_key_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each listing key split into part and unit-count tokens."""
+    return TK.listing_key_tokens(as_sources(source_dir).read(spark, "listing_sets"))
+
+
+def bundle_listing_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity bundle and multi-pack listings could offer from sellable stock."""
+    p = _plan(spark, source_dir)
+    others = p.inputs.listings.where(
+        F.col("listing_key").isNotNull() & ~L.is_single_unit(F.col("listing_key"), p.rules.listing_suffix)
+    )
+    return AU.bundle_listing_availability(TK.listing_key_tokens(others), p.sellable, p.rules)
+
+
+# Stock, catalogue and BOM reports -----------------------------------------
+
+def _stock(spark, source_dir):
+    return as_sources(source_dir).read(spark, "stock_levels")
+
+
+def _products(spark, source_dir):
+    return as_sources(source_dir).read(spark, "product_details")
+
+
+def _boms(spark, source_dir):
+    return as_sources(source_dir).read(spark, "kit_boms")
+
+
+def orphan_stock_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active stock under names the catalogue does not know."""
+    return R.orphan_stock_items(_stock(spark, source_dir), _products(spark, source_dir))
+
+
+def duplicate_stock_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock records delivered more than once, identical in every column."""
+    return R.duplicate_stock_rows(_stock(spark, source_dir))
+
+
+def bom_missing_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """BOM components and substitutes that the catalogue lacks."""
+    return R.bom_missing_components(_boms(spark, source_dir), _products(spark, source_dir))
+
+
+def negative_stock_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items whose active records show negative quantities."""
+    return R.negative_stock_report(_stock(spark, source_dir))
+
+
+def stock_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock overview per warehouse location."""
+    return R.stock_by_location(_stock(spark, source_dir))
+
+
+def stock_totals_per_part(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per stocked item: records, locations, smallest, largest and total quantity."""
+    return S.stock_totals_per_part(S.active_inventory(_stock(spark, source_dir)))
+
+
+def kit_component_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How widely each component and substitute is used across kit BOMs."""
+    return R.kit_component_usage(_boms(spark, source_dir))
+
+
+def catalogue_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue spellings the feed treats as one part."""
+    return R.catalogue_name_collisions(_products(spark, source_dir))
+
+
+def part_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Different catalogue parts sharing a common part number."""
+    return R.part_key_collisions(_products(spark, source_dir))
+
+
+def late_stock_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock records read more than a day after they changed."""
+    return R.late_stock_rows(_stock(spark, source_dir))
+
+
+def conform_stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock in the stored widths and 32-bit quantities of the old tables."""
+    return R.conform_stock_levels(_stock(spark, source_dir))
+
+
+# Kit programme reports ------------------------------------------------------
+
+
+
+def component_shortage_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Components that cap the most kits, with their stock."""
+    p = _plan(spark, source_dir)
+    lim = A.limiting_component(p.assembly_component_stock, p.rules)
+    return K.component_shortage_report(lim, p.catalogue_stock)
+
+
+def oversell_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per base part, how far the kits offered from it exceed its stock."""
+    p = _plan(spark, source_dir)
+    return K.oversell_exposure(p.assembly_availability, p.catalogue_stock)
+
+
+def component_demand_for_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Component units needed to build every offered kit quantity, against component stock."""
+    p = _plan(spark, source_dir)
+    return K.component_demand_for_feed(p.assembly_capacity, p.catalogue_stock)
