@@ -8,21 +8,31 @@ lower(strip_accents(...)), which agrees with the Unicode collation on the
 Latin names of this catalogue.
 """
 
-# The stages up to the per-listing candidates, as common table expressions.
-FEED_STAGES = r"""
-with
-active as (
+# Active stock records from the live stock table.
+ACTIVE_FROM_STOCK_LEVELS = """
   select coalesce(name, '') as item, coalesce(location_id, '') as location,
          coalesce(quantity_available, 0.0) as qty
   from stock_levels where is_active > 0
-),
+"""
+
+# A sellable row is de-stocked when it contains a destock marker of feed_rules.
+DESTOCK_BY_RULES = """exists (select 1 from feed_rules r where r.kind = 'destock'
+                          and contains(lower(s.part), lower(r.marker)))"""
+
+# The stages up to the per-listing candidates, as common table expressions.
+# __ACTIVE__ is the query of active stock rows (item, location, qty), __AGG__
+# how several records of a name combine (min or sum) and __DESTOCK__ the
+# de-stock marker test on a stacked row s.
+FEED_STAGES_TEMPLATE = r"""
+with
+active as (__ACTIVE__),
 kept as (
   select * from product_details
   where part is not null
     and not (upper(substr(part, 1, 3)) = 'BIL' and contains(lower(part), 'cc'))
 ),
 inv_min as (
-  select lower(strip_accents(item)) as k, min(qty) as qty from active group by 1
+  select lower(strip_accents(item)) as k, __AGG__(qty) as qty from active group by 1
 ),
 cat_stock as (
   select kk.k, coalesce(m.qty, 0.0) as qty
@@ -106,8 +116,7 @@ stacked as (
 sellable as (
   select trim(s.part, ' ') as part,
     case when upper(substr(s.part, 1, 3)) = 'BIL' and not contains(lower(s.part), 'cc')
-              and exists (select 1 from feed_rules r where r.kind = 'destock'
-                          and contains(lower(s.part), lower(r.marker)))
+              and __DESTOCK__
          then 0.0
          when (select arg_min(r.cap, r.rule_id) from feed_rules r
                where r.kind = 'cap' and contains(lower(s.part), lower(r.marker))) is not null
@@ -136,6 +145,21 @@ picked as (
 )
 """
 
+
+
+def feed_stages(active: str = ACTIVE_FROM_STOCK_LEVELS, agg: str = "min",
+                destock: str = DESTOCK_BY_RULES) -> str:
+    """The feed stages with another stock source, record combination or de-stock test."""
+    return (FEED_STAGES_TEMPLATE.replace("__ACTIVE__", active).replace("__AGG__", agg)
+            .replace("__DESTOCK__", destock))
+
+
+FEED_STAGES = feed_stages()
+
+FEED_SELECT = """
+select listing_id, part, qty, 0.0 as escrow_qty from picked where rn = 1
+"""
+
 CHANNEL_STOCK_FEED = FEED_STAGES + """
 select listing_id, part, qty, 0.0 as escrow_qty from picked where rn = 1
 """

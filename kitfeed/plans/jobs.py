@@ -7,6 +7,7 @@ they published, read back; the others return a lazy DataFrame.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,14 @@ from kitfeed.operators import audits as AU
 from kitfeed.operators import kits as K
 from kitfeed.operators import listings as L
 from kitfeed.operators import reports as R
+from kitfeed.operators import state as ST
 from kitfeed.operators import stock as S
 from kitfeed.operators import tokens as TK
 from kitfeed.operators.rules import Rules
 from kitfeed.plans.feed import FeedInputs, FeedPlan
-from kitfeed.plans.publish import output_root, publish_snapshot
-from kitfeed.sources.tables import FEED, LISTING_STOCK, Sources, as_sources, read_table
+from kitfeed.plans.publish import merge_into_snapshot, output_root, publish_snapshot, read_snapshot
+from kitfeed.sources import exports as EX
+from kitfeed.sources.tables import FEED, LISTING_STOCK, STOCK_LEVELS, Sources, as_sources, read_table
 
 
 def _plan(spark: SparkSession, sources, policy: str = "min", rules: Rules | None = None,
@@ -339,3 +342,121 @@ def component_demand_for_feed(spark: SparkSession, source_dir: str) -> DataFrame
     """Component units needed to build every offered kit quantity, against component stock."""
     p = _plan(spark, source_dir)
     return K.component_demand_for_feed(p.assembly_capacity, p.catalogue_stock)
+
+
+# Feed variants ---------------------------------------------------------------
+
+# Stock fetched before this instant forms the earlier feed of a delta or merge.
+DEFAULT_CUTOFF = "2026-12-31T00:00:00Z"
+
+
+def _before(stock: DataFrame, cutoff: str) -> DataFrame:
+    return stock.where(F.col("fetched_at") < F.lit(cutoff).cast("timestamp"))
+
+
+def channel_feed_location_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed with each name's stock added up over all its active records."""
+    return _plan(spark, source_dir, policy="sum").feed
+
+
+def channel_feed_full_destock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed with every BIL base part of the 46- and 47- families de-stocked."""
+    src = as_sources(source_dir)
+    rules = Rules.from_table(src.read(spark, "feed_rules")).with_full_destock()
+    return _plan(spark, src, rules=rules).feed
+
+
+def stock_export_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows of the stock CSV exports; malformed lines go to the quarantine."""
+    return EX.stock_export_ingest(as_sources(source_dir).read(spark, "stock_export_lines")).rows
+
+
+def stock_export_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined lines of the stock CSV exports, with the reason."""
+    return EX.stock_export_ingest(as_sources(source_dir).read(spark, "stock_export_lines")).quarantine
+
+
+def bom_export_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed kit BOM rows of the BOM CSV exports; malformed lines go to the quarantine."""
+    return EX.bom_export_ingest(as_sources(source_dir).read(spark, "bom_export_lines")).rows
+
+
+def channel_feed_from_stock_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed computed from the office stock CSV exports instead of the live stock table."""
+    src = as_sources(source_dir)
+    rows = EX.stock_export_ingest(src.read(spark, "stock_export_lines")).rows
+    return _plan(spark, src, active=EX.export_as_active(rows)).feed
+
+
+def stock_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest version of every stock record key."""
+    return ST.latest_versions(_stock(spark, source_dir))
+
+
+def channel_feed_latest_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed from the current version of each stock record instead of every raw row."""
+    latest = ST.latest_versions(_stock(spark, source_dir))
+    return _plan(spark, source_dir, active=S.active_inventory(latest)).feed
+
+
+def feed_delta_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Listings whose part or qty differ between two feeds, or that are in one only."""
+    o, n = old.alias("o"), new.alias("n")
+    j = o.join(n, F.col("o.listing_id").eqNullSafe(F.col("n.listing_id")), "full_outer").select(
+        F.coalesce("o.listing_id", "n.listing_id").alias("listing_id"),
+        F.col("o.part").alias("old_part"), F.col("o.qty").alias("old_qty"),
+        F.col("n.part").alias("new_part"), F.col("n.qty").alias("new_qty"),
+        F.col("o.escrow_qty").isNotNull().alias("_in_old"),
+        F.col("n.escrow_qty").isNotNull().alias("_in_new"),
+    )
+    changed = (
+        (F.col("_in_old") != F.col("_in_new"))
+        | ~F.col("old_part").eqNullSafe(F.col("new_part"))
+        | ~F.col("old_qty").eqNullSafe(F.col("new_qty"))
+    )
+    return j.where(changed).drop("_in_old", "_in_new")
+
+
+def feed_delta(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Listings whose sent quantity changed between the feed at a stock cutoff and on all stock."""
+    src = as_sources(source_dir)
+    rules = Rules.from_table(src.read(spark, "feed_rules"))
+    old = _plan(spark, src, rules=rules, active=S.active_inventory(_before(_stock(spark, src), cutoff))).feed
+    new = _plan(spark, src, rules=rules).feed
+    return feed_delta_between(old, new)
+
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def merge_feed_table(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF,
+                     target: str | None = None) -> DataFrame:
+    """Upsert the feed at the cutoff and then the feed on all stock into a feed table keyed by listing id."""
+    src = as_sources(source_dir)
+    rules = Rules.from_table(src.read(spark, "feed_rules"))
+    target = target or _run_folder(spark, "merge_feed_table")
+    old = _plan(spark, src, rules=rules, active=S.active_inventory(_before(_stock(spark, src), cutoff))).feed
+    merge_into_snapshot(spark, old, target, ["listing_id"], FEED)
+    new = _plan(spark, src, rules=rules).feed
+    merge_into_snapshot(spark, new, target, ["listing_id"], FEED)
+    return read_snapshot(spark, target, FEED)
+
+
+def publish_feed_snapshot(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the published feed folder with the current feed and return what it now holds."""
+    target = target or f"{output_root(spark)}/published_feed"
+    feed = _plan(spark, source_dir).feed
+    publish_snapshot(feed, target, FEED)
+    return read_snapshot(spark, target, FEED)
+
+
+def merge_stock_state(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF,
+                      target: str | None = None) -> DataFrame:
+    """Merge the stock dump before the cutoff and then the rest into a record-keyed state table."""
+    stock = _stock(spark, source_dir)
+    target = target or _run_folder(spark, "stock_state")
+    for part in (_before(stock, cutoff), stock.where(~(F.col("fetched_at") < F.lit(cutoff).cast("timestamp")))):
+        current = read_snapshot(spark, target, STOCK_LEVELS)
+        publish_snapshot(ST.merge_versions(current, part), target, STOCK_LEVELS)
+    return read_snapshot(spark, target, STOCK_LEVELS)
