@@ -126,3 +126,15 @@ def stock_totals_per_part(active: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("location") != "", F.col("location"))).alias("locations"),
         F.min("mn").alias("min_qty"), F.max("mx").alias("max_qty"), F.sum("sm").alias("sum_qty"),
     ).select("name", "stock_rows", "locations", "min_qty", "max_qty", "sum_qty")
+
+
+def class_representatives(df: DataFrame, col: str, rep: str = "_rep") -> DataFrame:
+    """(col, rep): each distinct non-null spelling with the smallest spelling of its class.
+
+    Classes are spellings equal ignoring case and accents. Only distinct
+    spellings are compared under the collation; callers then group and join
+    on the representative as plain text, with hash-based operators.
+    """
+    spellings = df.select(col).where(F.col(col).isNotNull()).distinct()
+    classes = spellings.groupBy(ci(col).alias("_ck")).agg(F.min(col).alias(rep))
+    return spellings.join(classes, ci(spellings[col]) == classes["_ck"]).select(col, rep)

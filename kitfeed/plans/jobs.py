@@ -18,7 +18,9 @@ from kitfeed.operators import assemblies as A
 from kitfeed.operators import audits as AU
 from kitfeed.operators import kits as K
 from kitfeed.operators import listings as L
+from kitfeed.operators import reconcile as RC
 from kitfeed.operators import reports as R
+from kitfeed.operators import sketches as SK
 from kitfeed.operators import state as ST
 from kitfeed.operators import stock as S
 from kitfeed.operators import tokens as TK
@@ -460,3 +462,39 @@ def merge_stock_state(spark: SparkSession, source_dir: str, cutoff: str = DEFAUL
         current = read_snapshot(spark, target, STOCK_LEVELS)
         publish_snapshot(ST.merge_versions(current, part), target, STOCK_LEVELS)
     return read_snapshot(spark, target, STOCK_LEVELS)
+
+
+# Reconciliation and monitoring -----------------------------------------------
+
+def reconcile_export_with_live(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Office stock exports against live inventory per item and location."""
+    src = as_sources(source_dir)
+    rows = EX.stock_export_ingest(src.read(spark, "stock_export_lines")).rows
+    return RC.reconcile_export_with_live(S.active_inventory(src.read(spark, "stock_levels")), rows)
+
+
+def bom_revision_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the BOM export revision adds, removes or changes per base part."""
+    src = as_sources(source_dir)
+    new = EX.bom_export_ingest(src.read(spark, "bom_export_lines")).rows
+    return RC.bom_revision_changes(src.read(spark, "kit_boms"), new)
+
+
+def approx_distinct_items_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct item names per location."""
+    return SK.approx_distinct_items_per_location(_stock(spark, source_dir))
+
+
+def approx_quantity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and upper percentiles of on-hand quantity per location."""
+    return SK.approx_quantity_quantiles(_stock(spark, source_dir))
+
+
+def heavy_hitter_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item names holding at least 1% of all stock records."""
+    return SK.heavy_hitter_items(_stock(spark, source_dir))
+
+
+def sample_listings_per_line(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """A seeded random sample of up to 100 listings from every product line."""
+    return SK.sample_per_group(as_sources(source_dir).read(spark, "listing_sets"), "product_line", 100, seed)

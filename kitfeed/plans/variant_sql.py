@@ -102,3 +102,57 @@ from o full outer join n on o.listing_id is not distinct from n.listing_id
 where o.escrow_qty is null or n.escrow_qty is null
    or o.part is distinct from n.part or o.qty is distinct from n.qty
 """
+
+RECONCILE_EXPORT_WITH_LIVE = f"""
+with live as (
+  select coalesce(name, '') as item, coalesce(location_id, '') as location,
+         coalesce(quantity_available, 0.0) as qty, 'live' as side
+  from stock_levels where is_active > 0
+),
+exp as (
+  select coalesce(item, '') as item, coalesce(location, '') as location,
+         coalesce(cast(qty as double), 0.0) as qty, 'export' as side
+  from ({STOCK_EXPORT_INGEST})
+),
+u as (select * from live union all select * from exp),
+g as (
+  select min(item) as item, location,
+         count(*) filter (where side = 'live') as live_rows,
+         count(*) filter (where side = 'export') as export_rows,
+         coalesce(sum(qty) filter (where side = 'live'), 0.0) as live_qty,
+         coalesce(sum(qty) filter (where side = 'export'), 0.0) as export_qty
+  from u group by lower(strip_accents(item)), location
+)
+select *, case when export_rows = 0 then 'live_only' when live_rows = 0 then 'export_only'
+               when live_qty = export_qty then 'match' else 'differ' end as status
+from g
+"""
+
+_BOM_COLS = ("kit_cost, component_1, need_1, component_2, need_2, component_3, need_3, "
+             "backup_1, backup_need_1, backup_2, backup_need_2")
+
+BOM_REVISION_CHANGES = f"""
+with u as (
+  select base_part, {_BOM_COLS}, 1 as o_, 0 as n_ from kit_boms
+  union all
+  select base_part, {_BOM_COLS}, 0, 1 from ({BOM_EXPORT_INGEST})
+),
+v as (
+  select lower(strip_accents(base_part)) as k, {_BOM_COLS}, max(o_) as o_, max(n_) as n_
+  from u group by all
+),
+b as (select lower(strip_accents(base_part)) as k, min(base_part) as base_part from u group by 1)
+select b.base_part, sum(o_) as old_versions, sum(n_) as new_versions,
+       case when sum(o_) = 0 then 'added' when sum(n_) = 0 then 'removed'
+            when min(o_ * n_) = 1 then 'same' else 'changed' end as status
+from v join b on v.k is not distinct from b.k
+group by v.k, b.base_part
+"""
+
+HEAVY_HITTER_ITEMS = """
+select name, count(*) as approx_rows,
+       count(*) / (select count(*) from stock_levels) as share
+from stock_levels where name is not null
+group by name
+having count(*) >= 0.01 * (select count(*) from stock_levels)
+"""

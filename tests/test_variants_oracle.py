@@ -29,3 +29,17 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_bag(job(spark, folder), folder, sql)
+
+
+MORE = [
+    ("reconcile_export_with_live", J.reconcile_export_with_live, Q.RECONCILE_EXPORT_WITH_LIVE),
+    ("bom_revision_changes", J.bom_revision_changes, Q.BOM_REVISION_CHANGES),
+    ("heavy_hitter_items", J.heavy_hitter_items, Q.HEAVY_HITTER_ITEMS),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_more_match_sql(spark, request, which, name, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same_bag(job(spark, folder), folder, sql)
