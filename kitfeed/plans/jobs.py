@@ -24,6 +24,7 @@ from kitfeed.operators import sketches as SK
 from kitfeed.operators import state as ST
 from kitfeed.operators import stock as S
 from kitfeed.operators import tokens as TK
+from kitfeed.operators import validation as V
 from kitfeed.operators.rules import Rules
 from kitfeed.plans.feed import FeedInputs, FeedPlan
 from kitfeed.plans.publish import merge_into_snapshot, output_root, publish_snapshot, read_snapshot
@@ -498,3 +499,25 @@ def heavy_hitter_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def sample_listings_per_line(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
     """A seeded random sample of up to 100 listings from every product line."""
     return SK.sample_per_group(as_sources(source_dir).read(spark, "listing_sets"), "product_line", 100, seed)
+
+
+# Data-quality checks -----------------------------------------------------------
+
+def validate_stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live stock records that fail a check, one row per record and failed check."""
+    return V.validate_stock_levels(_stock(spark, source_dir), _products(spark, source_dir))
+
+
+def validate_product_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue rows that fail a check, one row per row and failed check."""
+    return V.validate_product_details(_products(spark, source_dir))
+
+
+def validate_listing_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings that fail a check, one row per listing row and failed check."""
+    return V.validate_listing_sets(as_sources(source_dir).read(spark, "listing_sets"))
+
+
+def validate_kit_boms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kit BOM rows that fail a check, one row per row and failed check."""
+    return V.validate_kit_boms(_boms(spark, source_dir), _products(spark, source_dir))
