@@ -53,7 +53,7 @@ def _new_version() -> str:
     return f"{VERSION_PREFIX}{now}-{uuid.uuid4().hex[:8]}"
 
 
-def committed_versions(spark: SparkSession, target: str) -> list[str]:
+def committed_versions(spark: SparkSession, target: str, prefix: str = VERSION_PREFIX) -> list[str]:
     """Paths of the complete versions under target, oldest first."""
     fs, p = _fs(spark, target)
     if not fs.exists(p):
@@ -61,7 +61,7 @@ def committed_versions(spark: SparkSession, target: str) -> list[str]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX):
+        if st.isDirectory() and name.startswith(prefix):
             if fs.exists(st.getPath().suffix("/_SUCCESS")):
                 out.append(st.getPath().toString())
     return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])
