@@ -24,7 +24,8 @@ STOCK_COLUMNS = (
 BOM_ROLES = ("component_1", "component_2", "component_3", "backup_1", "backup_2")
 
 
-def _active_raw(stock_levels: DataFrame) -> DataFrame:
+def active_raw(stock_levels: DataFrame) -> DataFrame:
+    """Active records as (name, location_id, qty), null name as '' and null quantity as 0."""
     return stock_levels.where(F.col("is_active") > 0).select(
         F.coalesce("name", F.lit("")).alias("name"),
         "location_id",
@@ -61,7 +62,7 @@ def stock_by_location(stock_levels: DataFrame) -> DataFrame:
 
 def negative_stock_report(stock_levels: DataFrame) -> DataFrame:
     """Item names with active records below zero: how many, how much, total stock and locations."""
-    a = _active_raw(stock_levels)
+    a = active_raw(stock_levels)
     neg = F.col("qty") < 0
     per = a.groupBy("name", "location_id").agg(
         F.count(F.when(neg, 1)).alias("nr"),
@@ -82,7 +83,7 @@ def orphan_stock_items(stock_levels: DataFrame, products: DataFrame) -> DataFram
     key_match tells whether the name would match a part once '-' and ' ' are
     removed from both, a hint that the stock could be repaired.
     """
-    a = _active_raw(stock_levels)
+    a = active_raw(stock_levels)
     per_loc = a.groupBy("name", "location_id").agg(F.count("*").alias("n"), F.sum("qty").alias("q"))
     per_name = per_loc.groupBy("name").agg(
         F.sum("n").alias("stock_rows"), F.sum("q").alias("total_qty"),

@@ -17,6 +17,7 @@ from kitfeed.functions import ci
 from kitfeed.operators import assemblies as A
 from kitfeed.operators import audits as AU
 from kitfeed.operators import kits as K
+from kitfeed.operators import learning as ML
 from kitfeed.operators import listings as L
 from kitfeed.operators import reconcile as RC
 from kitfeed.operators import reports as R
@@ -521,3 +522,39 @@ def validate_listing_sets(spark: SparkSession, source_dir: str) -> DataFrame:
 def validate_kit_boms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kit BOM rows that fail a check, one row per row and failed check."""
     return V.validate_kit_boms(_boms(spark, source_dir), _products(spark, source_dir))
+
+
+# Learned helpers -------------------------------------------------------------
+
+def _orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    a = R.active_raw(_stock(spark, source_dir))
+    return ML.orphan_names(a, _products(spark, source_dir))
+
+
+def similar_part_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue parts whose names are close to each orphan stock name."""
+    return ML.similar_part_names(_orphans(spark, source_dir), _products(spark, source_dir))
+
+
+def match_orphan_stock_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catalogue part each orphan stock name most likely means, with its stock."""
+    stock, products = _stock(spark, source_dir), _products(spark, source_dir)
+    stats = R.active_raw(stock).groupBy("name").agg(
+        F.count("*").alias("stock_rows"), F.sum("qty").alias("total_qty")
+    )
+    return ML.match_orphan_stock_names(_orphans(spark, source_dir), products, stats)
+
+
+def impute_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted costs of catalogue rows whose cost is missing or 0."""
+    return ML.impute_product_cost(_products(spark, source_dir))
+
+
+def kit_listing_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether listings without a product line are assembled kits, learned from labelled listings."""
+    return ML.kit_listing_classifier(as_sources(source_dir).read(spark, "listing_sets"))
+
+
+def stock_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Robust scores of active stock quantities that are unusual for their item and location."""
+    return ML.stock_anomaly_scores(_stock(spark, source_dir))
