@@ -88,16 +88,13 @@ def _stock_names(df: DataFrame, cols) -> DataFrame:
     )
 
 
-def assembly_component_stock(
-    listings: DataFrame, boms: DataFrame, cat_stock: DataFrame, rules: Rules = Rules()
-) -> DataFrame:
-    """Each listed kit with its BOM, kit cost and the stock of its base part, components and substitutes.
+def component_stock(asm: DataFrame, cat_stock: DataFrame) -> DataFrame:
+    """Adds base_qty, stock_1..3 and backup_stock_1..2 to kits with their BOM columns.
 
     ``cat_stock`` is the stock(x) table of kept catalogue classes. The distinct
     names used by the kits are resolved against it once; the six stock figures
     are then attached by exact name, so these joins hash and can broadcast.
     """
-    asm = attach_bom(distinct_assembly_parts(listings, rules), boms)
     roles = [("base_qty", "base_part")] + [
         (f"stock_{s}", c) for s, c, _, _, _ in SLOTS
     ] + [(f"backup_stock_{s}", b) for s, _, _, b, _ in SLOTS if b]
@@ -105,14 +102,25 @@ def assembly_component_stock(
     for fig, col in roles:
         look = lookup.select(F.col("name").alias(col), F.col("qty").alias(fig))
         asm = asm.join(look, col, "left").withColumn(fig, F.coalesce(fig, F.lit(0.0)))
-    return asm.select(
-        "part", "base_part",
-        F.coalesce("kit_cost", F.lit(0.0)).alias("kit_cost"), "base_qty",
-        "component_1", "need_1", "stock_1", "component_2", "need_2", "stock_2",
-        "component_3", "need_3", "stock_3",
-        "backup_1", "backup_need_1", "backup_stock_1",
-        "backup_2", "backup_need_2", "backup_stock_2",
-    )
+    return asm
+
+
+ACS_COLUMNS = (
+    "part", "base_part", "kit_cost", "base_qty",
+    "component_1", "need_1", "stock_1", "component_2", "need_2", "stock_2",
+    "component_3", "need_3", "stock_3",
+    "backup_1", "backup_need_1", "backup_stock_1",
+    "backup_2", "backup_need_2", "backup_stock_2",
+)
+
+
+def assembly_component_stock(
+    listings: DataFrame, boms: DataFrame, cat_stock: DataFrame, rules: Rules = Rules()
+) -> DataFrame:
+    """Each listed kit with its BOM, kit cost and the stock of its base part, components and substitutes."""
+    asm = attach_bom(distinct_assembly_parts(listings, rules), boms)
+    out = component_stock(asm, cat_stock).withColumn("kit_cost", F.coalesce("kit_cost", F.lit(0.0)))
+    return out.select(*ACS_COLUMNS)
 
 
 def _floor_div(stock: Column, need: Column) -> Column:

@@ -28,6 +28,7 @@ from kitfeed.operators import tokens as TK
 from kitfeed.operators import validation as V
 from kitfeed.operators.rules import Rules
 from kitfeed.plans.feed import FeedInputs, FeedPlan
+from kitfeed.plans.storage import storage_faithful_feed
 from kitfeed.plans.publish import merge_into_snapshot, output_root, publish_snapshot, read_snapshot
 from kitfeed.sources import exports as EX
 from kitfeed.sources.tables import FEED, LISTING_STOCK, STOCK_LEVELS, Sources, as_sources, read_table
@@ -558,3 +559,8 @@ def kit_listing_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 def stock_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Robust scores of active stock quantities that are unusual for their item and location."""
     return ML.stock_anomaly_scores(_stock(spark, source_dir))
+
+
+def channel_feed_storage_faithful(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed with the old tables' text widths and 32-bit float quantities, for parity checks."""
+    return storage_faithful_feed(FeedInputs.read(spark, source_dir))
