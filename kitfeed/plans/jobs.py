@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitfeed.functions import ci
+from kitfeed.operators import allocation as AL
 from kitfeed.operators import assemblies as A
 from kitfeed.operators import audits as AU
+from kitfeed.operators import graph as GR
 from kitfeed.operators import kits as K
 from kitfeed.operators import learning as ML
 from kitfeed.operators import listings as L
@@ -564,3 +566,14 @@ def stock_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def channel_feed_storage_faithful(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feed with the old tables' text widths and 32-bit float quantities, for parity checks."""
     return storage_faithful_feed(FeedInputs.read(spark, source_dir))
+
+
+def substitute_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Families of interchangeable components linked through substitute chains."""
+    return GR.substitute_groups(spark, _boms(spark, source_dir))
+
+
+def allocate_shared_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offers scaled so that kits and loose parts sharing stock can be fulfilled together."""
+    p = _plan(spark, source_dir)
+    return AL.allocate_shared_components(p.assembly_capacity, p.catalogue, p.catalogue_stock, p.rules)
