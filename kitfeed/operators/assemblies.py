@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kitfeed.functions import base_part_of, ci
 from kitfeed.operators.rules import Rules
-from kitfeed.operators.stock import match_names, stock_of_names
+from kitfeed.operators.stock import match_names, stock_of_names, with_rep
 
 PART_COLUMNS = ("part_1", "part_2", "part_3", "part_4", "part_5")
 # (slot, component, need, backup, backup need); slot 3 has no substitute.
@@ -67,12 +67,18 @@ def distinct_assembly_parts(listings: DataFrame, rules: Rules = Rules()) -> Data
     )
 
 
-def attach_bom(assemblies: DataFrame, boms: DataFrame) -> DataFrame:
+def attach_bom(assemblies: DataFrame, boms: DataFrame, classes: DataFrame | None = None) -> DataFrame:
     """Each assembly with every distinct BOM row of its base part (ignoring case and accents).
 
-    An assembly without a BOM row keeps one row with null BOM columns.
+    An assembly without a BOM row keeps one row with null BOM columns. With
+    ``classes`` (name, rep) both sides join on the class representative;
+    without, the distinct base spellings are matched under the collation.
     """
     bom = boms.dropDuplicates().withColumnRenamed("base_part", "bom_base_part")
+    if classes is not None:
+        a = with_rep(assemblies, "base_part", classes, "_brep")
+        b = with_rep(bom, "bom_base_part", classes, "_brep").drop("bom_base_part")
+        return a.join(b, "_brep", "left").drop("_brep")
     pairs = match_names(assemblies, "base_part", bom, "bom_base_part")
     return (
         assemblies.join(pairs, "base_part", "left")
@@ -88,17 +94,23 @@ def _stock_names(df: DataFrame, cols) -> DataFrame:
     )
 
 
-def component_stock(asm: DataFrame, cat_stock: DataFrame) -> DataFrame:
+STOCK_ROLES = [("base_qty", "base_part")] + [
+    (f"stock_{s}", c) for s, c, _, _, _ in SLOTS
+] + [(f"backup_stock_{s}", b) for s, _, _, b, _ in SLOTS if b]
+
+
+def component_stock(asm: DataFrame, cat_stock: DataFrame | None = None,
+                    lookup: DataFrame | None = None) -> DataFrame:
     """Adds base_qty, stock_1..3 and backup_stock_1..2 to kits with their BOM columns.
 
-    ``cat_stock`` is the stock(x) table of kept catalogue classes. The distinct
-    names used by the kits are resolved against it once; the six stock figures
-    are then attached by exact name, so these joins hash and can broadcast.
+    ``lookup`` (name, qty) gives stock(x) per exact spelling; without it the
+    distinct names used by the kits are resolved against the collated
+    ``cat_stock`` table once. The six stock figures are then attached by exact
+    name, so these joins hash and can broadcast.
     """
-    roles = [("base_qty", "base_part")] + [
-        (f"stock_{s}", c) for s, c, _, _, _ in SLOTS
-    ] + [(f"backup_stock_{s}", b) for s, _, _, b, _ in SLOTS if b]
-    lookup = stock_of_names(_stock_names(asm, [c for _, c in roles]), "name", cat_stock)
+    roles = STOCK_ROLES
+    if lookup is None:
+        lookup = stock_of_names(_stock_names(asm, [c for _, c in roles]), "name", cat_stock)
     for fig, col in roles:
         look = lookup.select(F.col("name").alias(col), F.col("qty").alias(fig))
         asm = asm.join(look, col, "left").withColumn(fig, F.coalesce(fig, F.lit(0.0)))

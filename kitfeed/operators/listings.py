@@ -74,12 +74,22 @@ def _match_key(sellable: DataFrame, suffix: str) -> DataFrame:
     return sellable.withColumn("_key", F.concat("part", F.lit(suffix)))
 
 
-def listing_candidates(eligible: DataFrame, sellable: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def _key_pairs(keys: DataFrame, skeys: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """(listing_key, _key) pairs of distinct keys equal ignoring case and accents."""
+    if classes is None:
+        return keys.join(skeys, ci("listing_key") == ci("_key"))
+    k = keys.join(classes.select(F.col("name").alias("listing_key"), "rep"), "listing_key")
+    s = skeys.join(classes.select(F.col("name").alias("_key"), "rep"), "_key")
+    return k.join(s, "rep").select("listing_key", "_key")
+
+
+def listing_candidates(eligible: DataFrame, sellable: DataFrame, rules: Rules = Rules(),
+                       classes: DataFrame | None = None) -> DataFrame:
     """Every sellable row each eligible listing matches, or one 'none' row with part '' and qty 0."""
     s = _match_key(sellable, rules.listing_suffix)
     keys = eligible.select("listing_key").distinct()
     skeys = s.select("_key").distinct()
-    pairs = keys.join(skeys, ci("listing_key") == ci("_key"))
+    pairs = _key_pairs(keys, skeys, classes)
     matched = (
         eligible.select("listing_id", "listing_key")
         .join(pairs, "listing_key", "left")
@@ -93,7 +103,7 @@ def listing_candidates(eligible: DataFrame, sellable: DataFrame, rules: Rules =
     )
 
 
-def best_per_key(sellable: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def best_per_key(sellable: DataFrame, rules: Rules = Rules(), classes: DataFrame | None = None) -> DataFrame:
     """Best sellable row per exact listing key value it can match: (listing_key, best).
 
     ``best`` is the smallest (rank, qty, part) among the sellable rows whose
@@ -105,10 +115,14 @@ def best_per_key(sellable: DataFrame, rules: Rules = Rules()) -> DataFrame:
     per_exact = s.groupBy("_key").agg(
         F.min(F.struct(origin_rank(F.col("origin")).alias("rank"), "qty", "part")).alias("best")
     )
-    return per_exact.groupBy(ci("_key").alias("_ck")).agg(F.min("best").alias("best"))
+    if classes is None:
+        return per_exact.groupBy(ci("_key").alias("_ck")).agg(F.min("best").alias("best"))
+    keyed = per_exact.join(classes.select(F.col("name").alias("_key"), F.col("rep").alias("_ck")), "_key")
+    return keyed.groupBy("_ck").agg(F.min("best").alias("best"))
 
 
-def pick_per_listing(eligible: DataFrame, sellable: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def pick_per_listing(eligible: DataFrame, sellable: DataFrame, rules: Rules = Rules(),
+                     classes: DataFrame | None = None) -> DataFrame:
     """One row per listing id (null ids as one): listing_id, listing_key, part, qty.
 
     Over all eligible rows of an id and their candidates, the pick is the
@@ -117,9 +131,15 @@ def pick_per_listing(eligible: DataFrame, sellable: DataFrame, rules: Rules = Ru
     against the per-key best candidate; the per-id choice is a grouped min,
     combined map-side, so a heavily repeated id does not land in one task whole.
     """
-    best = best_per_key(sellable, rules)
+    best = best_per_key(sellable, rules, classes)
     keys = eligible.select("listing_key").distinct()
-    key_best = keys.join(best, ci("listing_key") == best["_ck"], "left").select(
+    if classes is None:
+        keyed, cond = keys, ci("listing_key") == best["_ck"]
+    else:
+        keyed = keys.join(classes.select(F.col("name").alias("listing_key"), F.col("rep").alias("_lk")),
+                          "listing_key", "left")
+        cond = keyed["_lk"] == best["_ck"]
+    key_best = keyed.join(best, cond, "left").select(
         "listing_key",
         F.coalesce("best", F.struct(
             F.lit(2).alias("rank"), F.lit(0.0).alias("qty"), F.lit("").alias("part")

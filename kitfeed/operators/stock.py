@@ -8,6 +8,8 @@ joined to that mapping on exact text with hash-based operators.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,3 +140,45 @@ def class_representatives(df: DataFrame, col: str, rep: str = "_rep") -> DataFra
     spellings = df.select(col).where(F.col(col).isNotNull()).distinct()
     classes = spellings.groupBy(ci(col).alias("_ck")).agg(F.min(col).alias(rep))
     return spellings.join(classes, ci(spellings[col]) == classes["_ck"]).select(col, rep)
+
+
+def name_classes(*columns: DataFrame) -> DataFrame:
+    """(name, rep) for every distinct non-null spelling among the given name columns.
+
+    Each argument is a single-column DataFrame of names. Spellings equal
+    ignoring case and accents form a class named by its smallest spelling.
+    This is the only comparison under the collation: one grouped pass over
+    the distinct spellings of all tables, after which every match is a join
+    on ``rep`` as plain text, which hashes and broadcasts.
+    """
+    names = reduce(DataFrame.unionByName, [c.toDF("name") for c in columns])
+    distinct = names.where(F.col("name").isNotNull()).distinct()
+    classes = distinct.groupBy(ci("name").alias("_k")).agg(
+        F.min("name").alias("rep"), F.collect_list("name").alias("_names")
+    )
+    return classes.select(F.explode("_names").alias("name"), "rep")
+
+
+def with_rep(df: DataFrame, col: str, classes: DataFrame, rep: str = "rep") -> DataFrame:
+    """df with the class representative of ``col`` (null when col is null)."""
+    return df.join(classes.select(F.col("name").alias(col), F.col("rep").alias(rep)), col, "left")
+
+
+def class_stock(active: DataFrame, classes: DataFrame, policy: str = "min") -> DataFrame:
+    """(rep, qty): stock figure per name class, from per-name figures combined over the class."""
+    if policy not in POLICIES:
+        raise ValueError(f"unknown stock policy {policy!r}; expected one of {POLICIES}")
+    agg = F.min if policy == "min" else F.sum
+    per_name = active.groupBy("item").agg(agg("qty").alias("qty"))
+    return with_rep(per_name, "item", classes).groupBy("rep").agg(agg("qty").alias("qty"))
+
+
+def kept_class_stock(kept: DataFrame, classes: DataFrame, figures: DataFrame) -> DataFrame:
+    """(rep, qty): stock(x) per kept catalogue class, 0 when the class has no active stock."""
+    reps = with_rep(kept.select("part").distinct(), "part", classes).select("rep").distinct()
+    return reps.join(figures, "rep", "left").select("rep", F.coalesce("qty", F.lit(0.0)).alias("qty"))
+
+
+def stock_lookup(classes: DataFrame, kept_stock: DataFrame) -> DataFrame:
+    """(name, qty): stock(x) of every known spelling in a kept catalogue class."""
+    return classes.join(kept_stock, "rep").select("name", "qty")

@@ -11,10 +11,13 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kitfeed.functions import ci, leading_number
 from kitfeed.operators import assemblies as A
 from kitfeed.operators import listings as L
 from kitfeed.operators import stock as S
+from kitfeed.operators.graph import ensure_checkpoint_dir
 from kitfeed.operators.rules import Rules
 from kitfeed.sources.tables import Sources, as_sources
 
@@ -66,24 +69,61 @@ class FeedPlan:
     def kept(self) -> DataFrame:
         return S.kept_products(self.inputs.products, self.rules)
 
+    @cached_property
+    def assembly_parts(self) -> DataFrame:
+        return A.distinct_assembly_parts(self.inputs.listings, self.rules)
+
+    @cached_property
+    def classes(self) -> DataFrame:
+        """(name, rep) for every spelling the feed compares ignoring case and accents."""
+        suffix = self.rules.listing_suffix
+        boms = self.inputs.boms
+        classes = S.name_classes(
+            self.active.select("item"),
+            self.kept.select("part"),
+            self.assembly_parts.select("base_part"),
+            *[boms.select(c) for c in ("base_part",) + tuple(
+                n for _, c, _, b, _ in A.SLOTS for n in (c, b) if n)],
+            self.eligible.select("listing_key"),
+            self.kept.select(F.concat(F.trim("part"), F.lit(suffix))),
+            self.assembly_parts.select(F.concat(F.trim("part"), F.lit(suffix))),
+        )
+        # Every later stage joins on this dictionary; storing it once keeps the
+        # plans short and lets a lost executor recompute from the stored copy.
+        ensure_checkpoint_dir(classes.sparkSession)
+        return classes.checkpoint()
+
     @cached_property
     def figures(self) -> DataFrame:
-        return S.name_stock(self.active, self.policy)
+        """(rep, qty): stock figure per class of item names."""
+        return S.class_stock(self.active, self.classes, self.policy)
+
+    @cached_property
+    def kept_stock(self) -> DataFrame:
+        """(rep, qty): stock(x) per kept catalogue class."""
+        return S.kept_class_stock(self.kept, self.classes, self.figures)
+
+    @cached_property
+    def stock_lookup(self) -> DataFrame:
+        """(name, qty): stock(x) per exact spelling in a kept catalogue class."""
+        return S.stock_lookup(self.classes, self.kept_stock)
 
     @cached_property
     def catalogue_stock(self) -> DataFrame:
-        return S.catalogue_stock(self.kept, self.figures)
+        """(key, qty) with a collated key, for reports that group names under the collation."""
+        return self.kept_stock.select(ci("rep").alias("key"), "qty")
 
     @cached_property
     def catalogue(self) -> DataFrame:
-        rows = S.catalogue_rows(self.kept, self.figures)
-        return rows.withColumn("cost_value", S.leading_number("cost"))
+        look = self.stock_lookup.withColumnRenamed("name", "part")
+        rows = self.kept.join(look, "part", "left").withColumn("qty", F.coalesce("qty", F.lit(0.0)))
+        return rows.withColumn("cost_value", leading_number("cost"))
 
     @cached_property
     def assembly_component_stock(self) -> DataFrame:
-        return A.assembly_component_stock(
-            self.inputs.listings, self.inputs.boms, self.catalogue_stock, self.rules
-        )
+        asm = A.attach_bom(self.assembly_parts, self.inputs.boms, self.classes)
+        out = A.component_stock(asm, lookup=self.stock_lookup)
+        return out.withColumn("kit_cost", F.coalesce("kit_cost", F.lit(0.0))).select(*A.ACS_COLUMNS)
 
     @cached_property
     def assembly_capacity(self) -> DataFrame:
@@ -107,7 +147,7 @@ class FeedPlan:
 
     @cached_property
     def listing_stock(self) -> DataFrame:
-        return L.pick_per_listing(self.eligible, self.sellable, self.rules)
+        return L.pick_per_listing(self.eligible, self.sellable, self.rules, self.classes)
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -115,4 +155,4 @@ class FeedPlan:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return L.listing_candidates(self.eligible, self.sellable, self.rules)
+        return L.listing_candidates(self.eligible, self.sellable, self.rules, self.classes)
