@@ -388,6 +388,11 @@ def bom_export_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return EX.bom_export_ingest(as_sources(source_dir).read(spark, "bom_export_lines")).rows
 
 
+def bom_export_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined lines of the BOM CSV exports, with the reason."""
+    return EX.bom_export_ingest(as_sources(source_dir).read(spark, "bom_export_lines")).quarantine
+
+
 def channel_feed_from_stock_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feed computed from the office stock CSV exports instead of the live stock table."""
     src = as_sources(source_dir)
