@@ -35,10 +35,15 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names in ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder of the session.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
+    otherwise a folder under the output root, which lives in the shared
+    warehouse storage rather than on one machine.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder all executors share")
+        d = output_root(spark) + "/_checkpoints"
     return d.rstrip("/")
 
 
