@@ -105,8 +105,12 @@ class FeedPlan:
 
     @cached_property
     def stock_lookup(self) -> DataFrame:
-        """(name, qty): stock(x) per exact spelling in a kept catalogue class."""
-        return S.stock_lookup(self.classes, self.kept_stock)
+        """(name, qty): stock(x) per exact spelling in a kept catalogue class.
+
+        Seven joins read it (the catalogue rows and six kit figures), so it is
+        stored once instead of re-deriving it from the stock records each time.
+        """
+        return S.stock_lookup(self.classes, self.kept_stock).checkpoint()
 
     @cached_property
     def catalogue_stock(self) -> DataFrame:
