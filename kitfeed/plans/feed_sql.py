@@ -245,5 +245,5 @@ order by listing_id nulls first limit 1000
 
 SORTED_SELLABLE_STOCK = FEED_STAGES + """
 select part, cast(qty as double) qty, cost, part_key, origin from sellable
-order by lower(strip_accents(part)), part, qty, origin, cost nulls first
+order by lower(strip_accents(part)) collate en, part, qty, origin, cost nulls first
 """

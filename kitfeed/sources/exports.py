@@ -73,7 +73,7 @@ def _value(raw: Column, kind: str) -> Column:
         return F.when(is_null, F.lit(None).cast("string")).otherwise(value)
     num = F.when(value == "", F.lit(0.0)).otherwise(leading_number(value))
     if kind == "int":
-        out = F.when(is_null, F.lit(None).cast("int")).otherwise(num.cast("long").try_cast("int"))
+        out = F.when(is_null, F.lit(None).cast("int")).otherwise(num.try_cast("long").try_cast("int"))
         return out
     return F.when(is_null, F.lit(None).cast("double")).otherwise(num)
 

@@ -149,18 +149,31 @@ class StockStreamJob:
         return hourly_activity(table.read())
 
     def run_feed(self, sources: Sources | str, policy: str = "min") -> "FeedStreamResult":
-        """Keep the feed current: upsert running name figures, recompute and publish the feed per batch."""
+        """Keep the feed current as stock streams in.
+
+        Per micro-batch: upsert the running name figures, compute the feed from
+        them and the static tables as this batch's version, log the listings
+        whose part or quantity changed against the previous batch's version,
+        and upsert exactly those listings into the published feed table by
+        listing id. Every step is idempotent for a replayed batch.
+        """
         src = as_sources(sources)
         inputs = FeedInputs.read(self.spark, src)
         figures = KeyedTable(self.spark, f"{self.target}/name_figures", ["item"], NAME_FIGURES)
-        feed = BatchVersions(self.spark, f"{self.target}/feed", FEED)
+        computed = BatchVersions(self.spark, f"{self.target}/feed_versions", FEED)
+        feed = KeyedTable(self.spark, f"{self.target}/feed", ["listing_id"], FEED)
         changes = BatchLog(self.spark, f"{self.target}/feed_changes", FEED_CHANGES)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             figures.upsert(batch)
             active = figures.read().select("item", F.lit("").alias("location"), "qty")
-            feed.write(FeedPlan(inputs, policy=policy, active=active).feed, batch_id)
-            changes.write(feed_delta_between(feed.read(before=batch_id), feed.read()), batch_id)
+            computed.write(FeedPlan(inputs, policy=policy, active=active).feed, batch_id)
+            delta = feed_delta_between(computed.read(before=batch_id), computed.read())
+            changes.write(delta, batch_id)
+            feed.upsert(changes.read_batch(batch_id).where(F.col("new_part").isNotNull()).select(
+                "listing_id", F.col("new_part").alias("part"), F.col("new_qty").alias("qty"),
+                F.lit(0.0).alias("escrow_qty"),
+            ))
 
         _run(name_figure_updates(self._stream(), policy), f"{self.checkpoint}/feed", handle, "feed")
         return FeedStreamResult(feed=feed.read(), changes=changes.read())

@@ -38,6 +38,9 @@ class BatchLog:
             f"{self.root}/batch_id={batch_id}"
         )
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch_id={batch_id}")
+
     def read(self) -> DataFrame:
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
