@@ -50,14 +50,17 @@ class FeedPlan:
     ``policy`` decides the stock figure of a name with several records:
     ``min`` (the smallest record, default) or ``sum`` (all records added).
     ``active`` may be given to feed stock from another source, such as parsed
-    CSV exports or the current state of each record.
+    CSV exports or the current state of each record, and ``classes`` to reuse
+    the name dictionary of a plan over a superset of the same names.
     """
 
-    def __init__(self, inputs: FeedInputs, policy: str = "min", active: DataFrame | None = None):
+    def __init__(self, inputs: FeedInputs, policy: str = "min", active: DataFrame | None = None,
+                 classes: DataFrame | None = None):
         self.inputs = inputs
         self.rules = inputs.rules
         self.policy = policy
         self._active = active
+        self._classes = classes
 
     @cached_property
     def active(self) -> DataFrame:
@@ -75,7 +78,13 @@ class FeedPlan:
 
     @cached_property
     def classes(self) -> DataFrame:
-        """(name, rep) for every spelling the feed compares ignoring case and accents."""
+        """(name, rep) for every spelling the feed compares ignoring case and accents.
+
+        A dictionary built for another plan over the same tables may be passed
+        in; it only needs to hold every spelling this plan compares.
+        """
+        if self._classes is not None:
+            return self._classes
         suffix = self.rules.listing_suffix
         boms = self.inputs.boms
         classes = S.name_classes(

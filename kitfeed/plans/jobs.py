@@ -37,8 +37,8 @@ from kitfeed.sources.tables import FEED, LISTING_STOCK, STOCK_LEVELS, Sources, a
 
 
 def _plan(spark: SparkSession, sources, policy: str = "min", rules: Rules | None = None,
-          active: DataFrame | None = None) -> FeedPlan:
-    return FeedPlan(FeedInputs.read(spark, sources, rules), policy=policy, active=active)
+          active: DataFrame | None = None, classes: DataFrame | None = None) -> FeedPlan:
+    return FeedPlan(FeedInputs.read(spark, sources, rules), policy=policy, active=active, classes=classes)
 
 
 @dataclass
@@ -433,9 +433,10 @@ def feed_delta(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOF
     """Listings whose sent quantity changed between the feed at a stock cutoff and on all stock."""
     src = as_sources(source_dir)
     rules = Rules.from_table(src.read(spark, "feed_rules"))
-    old = _plan(spark, src, rules=rules, active=S.active_inventory(_before(_stock(spark, src), cutoff))).feed
-    new = _plan(spark, src, rules=rules).feed
-    return feed_delta_between(old, new)
+    new = _plan(spark, src, rules=rules)
+    old = _plan(spark, src, rules=rules, active=S.active_inventory(_before(_stock(spark, src), cutoff)),
+                classes=new.classes)
+    return feed_delta_between(old.feed, new.feed)
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:
@@ -448,10 +449,11 @@ def merge_feed_table(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT
     src = as_sources(source_dir)
     rules = Rules.from_table(src.read(spark, "feed_rules"))
     target = target or _run_folder(spark, "merge_feed_table")
-    old = _plan(spark, src, rules=rules, active=S.active_inventory(_before(_stock(spark, src), cutoff))).feed
-    merge_into_snapshot(spark, old, target, ["listing_id"], FEED)
-    new = _plan(spark, src, rules=rules).feed
-    merge_into_snapshot(spark, new, target, ["listing_id"], FEED)
+    new = _plan(spark, src, rules=rules)
+    old = _plan(spark, src, rules=rules, active=S.active_inventory(_before(_stock(spark, src), cutoff)),
+                classes=new.classes)
+    merge_into_snapshot(spark, old.feed, target, ["listing_id"], FEED)
+    merge_into_snapshot(spark, new.feed, target, ["listing_id"], FEED)
     return read_snapshot(spark, target, FEED)
 
 
