@@ -12,13 +12,6 @@ T0 = dt.datetime(2026, 12, 1, 10, 0, 0)
 T1 = dt.datetime(2026, 12, 2, 10, 0, 0)
 
 
-def _checks(df, key):
-    out = defaultdict(set)
-    for r in df.collect():
-        out[r[key]].add(r.check)
-    return out
-
-
 def _products(spark):
     # Made-up catalogue rows for the checks.
     return spark.createDataFrame([
