@@ -44,8 +44,8 @@ def _prefixes(profiles: DataFrame, df: DataFrame, threshold: float) -> DataFrame
     size = F.size("order")
     keep = size - F.ceil(size * F.lit(threshold) - F.lit(1e-9)).cast("int") + 1
     return ranked.select(
-        "side", "name", size.alias("size"), F.explode(F.slice("order", F.lit(1), keep)).alias("t")
-    ).select("side", "name", "size", F.col("t.gram").alias("gram"))
+        "side", "name", size.alias("size"), F.posexplode(F.slice("order", F.lit(1), keep)).alias("pos", "t")
+    ).select("side", "name", "size", "pos", F.col("t.gram").alias("gram"))
 
 
 def similar_names(left: DataFrame, left_col: str, right: DataFrame, right_col: str,
@@ -56,12 +56,21 @@ def similar_names(left: DataFrame, left_col: str, right: DataFrame, right_col: s
     both = lp.unionByName(rp)
     df = both.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
     pre = _prefixes(both, df, threshold)
-    lpre = pre.where(F.col("side") == "l").select(F.col("name").alias("a"), F.col("size").alias("sa"), "gram")
-    rpre = pre.where(F.col("side") == "r").select(F.col("name").alias("b"), F.col("size").alias("sb"), "gram")
-    # The length filter runs inside the join: sets whose sizes differ by more
-    # than the threshold allows can never reach it.
-    fits = (F.col("sb") >= F.col("sa") * threshold - 1e-9) & (F.col("sa") >= F.col("sb") * threshold - 1e-9)
-    cands = lpre.join(rpre, ["gram"]).where(fits).select("a", "b").distinct()
+    lpre = pre.where(F.col("side") == "l").select(
+        F.col("name").alias("a"), F.col("size").alias("sa"), F.col("pos").alias("pa"), "gram")
+    rpre = pre.where(F.col("side") == "r").select(
+        F.col("name").alias("b"), F.col("size").alias("sb"), F.col("pos").alias("pb"), "gram")
+    # Filters applied to each shared prefix token inside the join. Length:
+    # sets whose sizes differ by more than the threshold allows never reach
+    # it. Position: a pair needs an overlap of at least
+    # ceil(t / (1 + t) * (|a| + |b|)); at its first shared token (positions
+    # pa, pb in the common order) at most 1 + min(|a| - pa, |b| - pb) - 1
+    # tokens can still be shared, so a pair kept by no token cannot qualify.
+    sa, sb, pa, pb = F.col("sa"), F.col("sb"), F.col("pa"), F.col("pb")
+    fits = (sb >= sa * threshold - 1e-9) & (sa >= sb * threshold - 1e-9)
+    need = F.ceil((sa + sb) * F.lit(threshold / (1 + threshold)) - F.lit(1e-9))
+    room = F.lit(1) + F.least(sa - pa - 1, sb - pb - 1)
+    cands = lpre.join(rpre, ["gram"]).where(fits & (room >= need)).select("a", "b").distinct()
     la = lp.select(F.col("name").alias("a"), F.col("grams").alias("ga"))
     rb = rp.select(F.col("name").alias("b"), F.col("grams").alias("gb"))
     pairs = cands.join(la, "a").join(rb, "b")
