@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kitfeed.functions import ci, part_key
 from kitfeed.operators.assemblies import SLOTS
 from kitfeed.operators.stock import match_names
+from kitfeed.sources.conform import conform_table
 
 STOCK_COLUMNS = (
     "name", "location_id", "sublocation", "serial", "quantity_available", "is_active",
@@ -181,9 +182,9 @@ def late_stock_rows(stock_levels: DataFrame, hours: float = 24.0) -> DataFrame:
 
 def conform_stock_levels(stock_levels: DataFrame, item_width: int = 150, location_width: int = 25) -> DataFrame:
     """Stock in the stored widths of the old tables: text cut, quantity as a 32-bit float, no row rejected."""
-    return stock_levels.select(
-        F.substring("name", 1, item_width).alias("item"),
-        F.substring("location_id", 1, location_width).alias("location"),
-        F.col("quantity_available").cast("float").alias("qty"),
-        "is_active",
+    picked = stock_levels.select("name", "location_id", "quantity_available", "is_active")
+    return conform_table(
+        picked, widths={"name": item_width, "location_id": location_width},
+        floats=("quantity_available",),
+        renames={"name": "item", "location_id": "location", "quantity_available": "qty"},
     )

@@ -123,3 +123,37 @@ def export_as_active(rows: DataFrame) -> DataFrame:
         F.coalesce("location", F.lit("")).alias("location"),
         F.coalesce(F.col("qty").cast("double"), F.lit(0.0)).alias("qty"),
     )
+
+
+LINE_END = "\r\n"
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) of whole-file rows (file_name, value); a final line end closes the last line."""
+    body = F.when(F.col("value").endswith(LINE_END),
+                  F.expr(f"substring(value, 1, length(value) - {len(LINE_END)})")).otherwise(F.col("value"))
+    return files.select(
+        "file_name", F.posexplode(F.split(body, LINE_END, -1)).alias("pos", "line")
+    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_export_files(spark, path: str, columns) -> Parsed:
+    """Parse CSV export files under ``path`` (one header line each, CRLF line ends) in batch.
+
+    Each file is read whole so that its lines keep their numbers; the file
+    is the unit of work, so an export is assumed to fit one task.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), "value"
+    )
+    return parse_export_lines(lines_of_files(files), columns)
+
+
+def read_stock_export_files(spark, path: str) -> Parsed:
+    """Stock CSV export files into typed rows and a quarantine."""
+    return read_export_files(spark, path, STOCK_EXPORT_COLUMNS)
+
+
+def read_bom_export_files(spark, path: str) -> Parsed:
+    """Kit cost and BOM CSV export files into typed BOM rows and a quarantine."""
+    return read_export_files(spark, path, BOM_EXPORT_COLUMNS)

@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kitfeed.sources.exports import QUARANTINE, STOCK_EXPORT_COLUMNS, parse_export_lines
+from kitfeed.sources.exports import QUARANTINE, STOCK_EXPORT_COLUMNS, lines_of_files, parse_export_lines
 from kitfeed.streaming.tables import BatchLog
 
-LINE_END = "\r\n"
 
 
 def export_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -32,15 +31,6 @@ def export_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     )
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """(file_name, line_no, line) of whole-file rows; a final line end closes the last line."""
-    body = F.when(F.col("value").endswith(LINE_END),
-                  F.expr(f"substring(value, 1, length(value) - {len(LINE_END)})")).otherwise(F.col("value"))
-    return files.select(
-        "file_name", F.posexplode(F.split(body, LINE_END, -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
 def _schema(columns) -> T.StructType:
     kinds = {"text": T.StringType(), "int": T.IntegerType(), "number": T.DoubleType()}
     return T.StructType(
