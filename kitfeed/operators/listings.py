@@ -112,13 +112,13 @@ def best_per_key(sellable: DataFrame, rules: Rules = Rules(), classes: DataFrame
     to this one candidate gives the same pick as comparing all candidates.
     """
     s = _match_key(sellable, rules.listing_suffix)
-    per_exact = s.groupBy("_key").agg(
+    per_exact = s.groupBy(F.xxhash64("_key").alias("_h"), "_key").agg(
         F.min(F.struct(origin_rank(F.col("origin")).alias("rank"), "qty", "part")).alias("best")
-    )
+    ).drop("_h")
     if classes is None:
         return per_exact.groupBy(ci("_key").alias("_ck")).agg(F.min("best").alias("best"))
     keyed = per_exact.join(classes.select(F.col("name").alias("_key"), F.col("rep").alias("_ck")), "_key")
-    return keyed.groupBy("_ck").agg(F.min("best").alias("best"))
+    return keyed.groupBy(F.xxhash64("_ck").alias("_h"), "_ck").agg(F.min("best").alias("best")).drop("_h")
 
 
 def pick_per_listing(eligible: DataFrame, sellable: DataFrame, rules: Rules = Rules(),
@@ -130,6 +130,8 @@ def pick_per_listing(eligible: DataFrame, sellable: DataFrame, rules: Rules = Ru
     part, listing_key and listing_id in binary order. Distinct keys are matched
     against the per-key best candidate; the per-id choice is a grouped min,
     combined map-side, so a heavily repeated id does not land in one task whole.
+    Struct minimums plan as sort-based aggregates; a hash of the key leads
+    each grouping so that the sorts mostly compare longs.
     """
     best = best_per_key(sellable, rules, classes)
     keys = eligible.select("listing_key").distinct()
@@ -146,7 +148,7 @@ def pick_per_listing(eligible: DataFrame, sellable: DataFrame, rules: Rules = Ru
         )).alias("best"),
     )
     rows = eligible.select("listing_id", "listing_key").dropDuplicates().join(key_best, "listing_key")
-    picked = rows.groupBy("listing_id").agg(
+    picked = rows.groupBy(F.xxhash64("listing_id").alias("_h"), "listing_id").agg(
         F.min(F.struct(
             F.col("best.rank").alias("rank"), F.col("best.qty").alias("qty"),
             F.col("best.part").alias("part"), F.col("listing_key").alias("listing_key"),

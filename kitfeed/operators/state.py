@@ -32,9 +32,12 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per record key: its newest version.
 
     A grouped max of the version struct, computed map-side first, so a key
-    with very many versions never gathers them in one task.
+    with very many versions never gathers them in one task. A struct buffer
+    plans as a sort-based aggregate; a hash of the key leads the grouping so
+    that the sort mostly compares one long instead of four strings.
     """
-    latest = rows.groupBy(*RECORD_KEY).agg(F.max(version_struct()).alias("_v"))
+    latest = rows.groupBy(F.xxhash64(*RECORD_KEY).alias("_h"), *RECORD_KEY).agg(
+        F.max(version_struct()).alias("_v"))
     return latest.select(*[
         F.col(f"_v.{c}").alias(c) if c in VERSION_ORDER else F.col(c) for c in STATE_COLUMNS
     ])
