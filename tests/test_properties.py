@@ -6,6 +6,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from kitfeed.functions import leading_number
+from kitfeed.operators import listings as L
+from kitfeed.operators import stock as S
 from kitfeed.plans.feed import FeedInputs, FeedPlan
 from tests.oracle import rows_of
 
@@ -65,3 +68,15 @@ def test_feed_plan_stays_on_the_jvm_without_pairs_or_global_sorts(spark, sf001):
     for node in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert node not in plan, node
     assert "RangePartitioning" not in plan
+
+
+def test_smallest_record_policy_equals_the_row_per_record_join(spark, odd):
+    """Joining every stock record to its product (one row each) and then picking gives the same feed."""
+    plan = _plan(spark, odd)
+    rows = S.product_stock(plan.inputs.products, plan.active, plan.rules).select(
+        "part", "qty", leading_number("cost").alias("cost"), "part_key", F.lit("catalogue").alias("origin")
+    )
+    kits = plan.stacked.where(F.col("origin") == "assembly")
+    sellable = L.sellable_stock(rows.unionByName(kits), plan.rules)
+    picked = L.channel_feed(L.pick_per_listing(plan.eligible, sellable, plan.rules))
+    assert Counter(rows_of(picked)) == Counter(rows_of(plan.feed))
