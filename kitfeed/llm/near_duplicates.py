@@ -13,7 +13,7 @@ and the classes are linked:
 3. The smallest values of two sketches' union estimate the similarity; pairs far below
    the threshold end there, and the others are confirmed on their full sets.
 4. Confirmed links make components. While a round has found links, lists that still
-   hold several components try their most central class that has not led before.
+   hold several components try more of their central classes, none of them twice.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,9 @@ from kitfeed.llm.words import hash_words, pieces, shingles
 from kitfeed.operators.components import component_labels
 from kitfeed.sources.scratch import Scratch
 
-SHORT_LIST = 16
+SHORT_LIST = 32
+PAIRED = 12  # similar sets have one of their so many smallest values in common, but for one in a hundred million
+LEADERS = 16  # per list in each later round
 MARGIN = 0.3  # an estimate from 64 values is off by more in one of a billion pairs
 
 
@@ -40,11 +43,11 @@ def shingle_sets(docs: DataFrame, n: int, k: int | None = None) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text"):
-                found = [np.unique(shingles(words, n)) for words in hash_words(part.column("text"), lower=True)]
+                found = [np.unique(shingles(words, n).view(np.int64)) for words in hash_words(part.column("text"), lower=True)]
                 sizes = np.array([len(s) for s in found], np.int64)
-                kept = [s[:k].view(np.int64) for s in found]
+                kept = [s[:k] for s in found]
                 ends = np.cumsum([0, *(len(s) for s in kept)])
-                prints = [xxhash_print(s) for s in found]
+                prints = [xxhash.xxh3_128_digest(s.tobytes()) for s in found]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes), pa.array(prints, pa.binary()),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*kept, np.zeros(0, np.int64)])))],
@@ -55,31 +58,16 @@ def shingle_sets(docs: DataFrame, n: int, k: int | None = None) -> DataFrame:
         sets, f"doc_id {kind}, n_shingles long, print binary, hashes array<long>")
 
 
-def xxhash_print(values: np.ndarray) -> bytes:
-    import xxhash
-
-    return xxhash.xxh3_128_digest(values.tobytes())
-
-
 def similar_pairs(pairs: DataFrame, sets: DataFrame, k: int, percent: int) -> DataFrame:
     """Of (a, b) rows, those whose full sets have ``percent`` of their union in common."""
-    least = percent / 100 - MARGIN
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("_x"), batch.column("_y")):
-                x, y = (v.values.to_numpy().view(np.uint64) for v in (x, y))
-                union = np.union1d(x[:k], y[:k])[:k]
-                shared = np.isin(union, x[:k], assume_unique=True) & np.isin(union, y[:k], assume_unique=True)
-                common = len(np.intersect1d(x, y, assume_unique=True)) if shared.sum() >= least * len(union) else 0
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("_x")), "a")
-    both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("_y")), "b")
-    sizes = F.least(F.size("_x"), F.size("_y")) * 100 >= F.greatest(F.size("_x"), F.size("_y")) * percent
-    return both.where(sizes).select("a", "b", "_x", "_y").mapInArrow(confirm, pairs.select("a", "b").schema)
+    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")), "a")
+    both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y")), "b")
+    both = both.where(F.least(F.size("x"), F.size("y")) * 100 >= F.greatest(F.size("x"), F.size("y")) * percent)
+    sketch_x, sketch_y = F.slice("x", 1, k), F.slice("y", 1, k)
+    union = F.slice(F.sort_array(F.array_union(sketch_x, sketch_y)), 1, k)
+    near = F.size(F.array_intersect(union, F.array_intersect(sketch_x, sketch_y))) >= (percent / 100 - MARGIN) * F.size(union)
+    common = F.size(F.array_intersect("x", "y"))
+    return both.where(F.when(near, 100 * common >= percent * (F.size("x") + F.size("y") - common)).otherwise(False)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, k: int = 64) -> DataFrame:
@@ -96,13 +84,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, k: int = 64)
         F.min("doc_id").alias("doc_id"), F.first("hashes").alias("hashes"))
     classes = scratch.store(classes, "classes")
 
-    values = classes.select("doc_id", F.size("hashes").alias("kept"), F.explode("hashes").alias("value"))
+    values = classes.select("doc_id", F.size("hashes").alias("kept"), F.posexplode("hashes").alias("at", "value"))
     common = values.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
     listed = values.join(common, "value")
     partnered = listed.groupBy("doc_id").agg(F.sum("members").alias("central"), F.count("*").alias("shared"), F.first("kept").alias("kept"))
     partnered = partnered.where("2 * shared >= kept").select("doc_id", (F.col("central") / F.col("kept")).alias("central"))
     partnered = scratch.store(partnered, "partnered")
-    lists = scratch.store(values.select("doc_id", "value").join(partnered, "doc_id"), "lists")
+    lists = scratch.store(values.select("doc_id", "value", "at").join(partnered, "doc_id"), "lists")
     texts = docs.select("doc_id", "text").join(partnered.select("doc_id"), "doc_id")
     sets = scratch.store(shingle_sets(texts, n).dropDuplicates(["doc_id"]), "sets")
 
@@ -112,13 +100,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, k: int = 64)
         members = lists.join(labels, "doc_id")
         open_ = members if led is None else members.join(led, "doc_id", "left_anti")
         first = F.max_by(F.struct("doc_id", "component"), F.struct("central", "doc_id"))
-        leaders = open_.groupBy("value").agg(first.alias("leader"))
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(LEADERS if round_ else 1))
+        leaders = open_.groupBy("value", part.alias("part")).agg(first.alias("leader"))
         sizes = members.groupBy("value").agg(F.count("*").alias("members"), F.count_distinct("component").alias("parts"))
         leaders = leaders.join(sizes.where("parts > 1"), "value")
         pairs = members.join(leaders.where(F.lit(round_ > 0) | (F.col("members") > SHORT_LIST)), "value").where(
             "component <> leader.component").select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"))
         if round_ == 0:
-            short = members.join(sizes.where(f"members between 2 and {SHORT_LIST}"), "value").select("value", "doc_id")
+            short = members.where(F.col("at") < PAIRED).join(sizes.where(f"members between 2 and {SHORT_LIST}"), "value").select("value", "doc_id")
             pairs = pairs.unionAll(short.select("value", F.col("doc_id").alias("a")).join(
                 short.select("value", F.col("doc_id").alias("b")), "value").where("a < b").select("a", "b"))
         pairs = scratch.store(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"pairs{round_}")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from kitfeed.llm.words import pieces
 
 FEATURES = 1 << 15
-KEPT_WORDS = 1_000_000  # words whose value a worker remembers, about 100 MB
+KEPT_WORDS = 500_000  # words whose value a worker remembers, about 60 MB
 
 
 AGAIN = " again"  # holds a space, so no text has it as a word

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-KEPT_WORDS = 1_000_000  # words that a worker remembers, about 200 MB
+KEPT_WORDS = 600_000  # words that a worker remembers, about 120 MB
 
 
 class TextEncoder:
@@ -29,22 +29,25 @@ class TextEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the words' ids. Letters and the ASCII marks after them never share a token."""
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """The words' ids. Letters and the ASCII marks after them never share a token."""
         split = {w: (stem, w[len(stem) :]) for w in words if (stem := w.rstrip(string.punctuation)) != w and stem.isalpha()}
-        parts = [p for p in {p for w in words for p in split.get(w, (w,))} if p not in self.known]
-        self.known.update(zip(parts, self._ids(parts)))
+        found = {p: self.known.get(p) for w in words for p in split.get(w, (w,))}
+        new = [p for p, ids in found.items() if ids is None]
+        found.update(zip(new, self._ids(new)))
         for word, (stem, marks) in split.items():
-            self.known[word] = self.known[stem] + self.known[marks]
+            found[word] = found[stem] + found[marks]
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._ids(texts)
-        if len(self.known) > KEPT_WORDS:
-            self.known = {"": b""}
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(set().union(*split) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        new = self._learn(set().union(*split) - self.known.keys())
+        if len(self.known) < KEPT_WORDS:
+            self.known.update(new)
+            return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return [b"".join([self.known.get(w) or new[w] if w else b"" for w in words]) for words in split]
 
 
 @lru_cache(maxsize=2)

@@ -82,7 +82,7 @@ def shingles(codes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def pieces(batch: pa.RecordBatch, column: str, limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts hold about ``limit`` bytes, or one row that holds more."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     groups = np.cumsum(sizes) // limit
