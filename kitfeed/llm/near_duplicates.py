@@ -32,7 +32,7 @@ from kitfeed.sources.scratch import Scratch
 
 SHORT_LIST = 32
 PAIRED = 12  # similar sets have one of their so many smallest values in common, but for one in a hundred million
-LEADERS = 16  # per list in each later round
+LEADERS = 8  # per list in each later round
 MARGIN = 0.3  # an estimate from 64 values is off by more in one of a billion pairs
 
 
@@ -58,16 +58,22 @@ def shingle_sets(docs: DataFrame, n: int, k: int | None = None) -> DataFrame:
         sets, f"doc_id {kind}, n_shingles long, print binary, hashes array<long>")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, k: int, percent: int) -> DataFrame:
-    """Of (a, b) rows, those whose full sets have ``percent`` of their union in common."""
+def _with_hashes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs with the hashes of both sides as ``x`` and ``y``."""
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")), "a")
-    both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y")), "b")
-    both = both.where(F.least(F.size("x"), F.size("y")) * 100 >= F.greatest(F.size("x"), F.size("y")) * percent)
-    sketch_x, sketch_y = F.slice("x", 1, k), F.slice("y", 1, k)
-    union = F.slice(F.sort_array(F.array_union(sketch_x, sketch_y)), 1, k)
-    near = F.size(F.array_intersect(union, F.array_intersect(sketch_x, sketch_y))) >= (percent / 100 - MARGIN) * F.size(union)
+    return both.join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y")), "b")
+
+
+def similar_pairs(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, k: int, percent: int) -> DataFrame:
+    """Of (a, b) rows, those whose full sets have ``percent`` of their union in common.
+
+    Sketches are a small part of the sets, so they decide first which sets are read.
+    """
+    union = F.slice(F.sort_array(F.array_union("x", "y")), 1, k)
+    shared = F.size(F.array_intersect(union, F.array_intersect("x", "y")))
+    near = _with_hashes(pairs, sketches).where(shared >= (percent / 100 - MARGIN) * F.size(union)).select("a", "b")
     common = F.size(F.array_intersect("x", "y"))
-    return both.where(F.when(near, 100 * common >= percent * (F.size("x") + F.size("y") - common)).otherwise(False)).select("a", "b")
+    return _with_hashes(near, sets).where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, k: int = 64) -> DataFrame:
@@ -111,7 +117,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, k: int = 64)
             pairs = pairs.unionAll(short.select("value", F.col("doc_id").alias("a")).join(
                 short.select("value", F.col("doc_id").alias("b")), "value").where("a < b").select("a", "b"))
         pairs = scratch.store(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"pairs{round_}")
-        found = scratch.store(similar_pairs(pairs, sets, k, percent), f"links{round_}")
+        found = scratch.store(similar_pairs(pairs, classes, sets, k, percent), f"links{round_}")
         if found.isEmpty():
             break
         links = found if links is None else links.unionAll(found)
