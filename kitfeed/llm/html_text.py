@@ -63,6 +63,8 @@ class Layout(HTMLParser):
         if tag == "br":
             self.add("\n")
             return
+        if tag in ("ul", "ol"):
+            self.lists.append(0 if tag == "ol" else None)
         if tag in BLOCK:
             self.line(tag)
         values = dict(attrs)
@@ -72,9 +74,7 @@ class Layout(HTMLParser):
         self.open.append((tag, hidden))
         self.inside[tag] = self.inside.get(tag, 0) + 1
         self.hidden += hidden
-        if tag in ("ul", "ol"):
-            self.lists.append(0 if tag == "ol" else None)
-        elif tag == "li":
+        if tag == "li":
             mark = "- "
             if self.lists and self.lists[-1] is not None:
                 self.lists[-1] += 1
