@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitfeed.operators.assemblies import SLOTS, primary_capacity
@@ -25,21 +25,25 @@ from kitfeed.operators.rules import Rules
 from kitfeed.operators.stock import stock_of_names
 
 
-def _uses(kits: DataFrame, loose: DataFrame, rules: Rules) -> DataFrame:
-    """(name, units) drawn by every offer, one projection and explode per input."""
+def _kit_draws(rules: Rules) -> list[tuple[str, Column]]:
+    """The columns that name what a kit is built from, each with the units that its offer draws."""
     d = F.col("offer")
-    entries = [F.struct(F.col("base_part").alias("name"), d.alias("units"))]
+    draws = [("base_part", d)]
     for s, c, n, b, bn in SLOTS:
         prim = primary_capacity(F.col(f"stock_{s}"), F.col(n), rules.unlimited)
         from_primary = F.least(d, F.greatest(prim, F.lit(0.0)))
-        entries.append(F.struct(F.col(c).alias("name"),
-                                F.when(F.col(n) > 0, from_primary * F.col(n)).alias("units")))
+        draws.append((c, F.when(F.col(n) > 0, from_primary * F.col(n))))
         if b:
             rest = F.greatest(d - from_primary, F.lit(0.0))
-            entries.append(F.struct(F.col(b).alias("name"),
-                                    F.when(F.col(bn) > 0, rest * F.col(bn)).alias("units")))
+            draws.append((b, F.when(F.col(bn) > 0, rest * F.col(bn))))
+    return draws
+
+
+def _uses(kits: DataFrame, loose: DataFrame, rules: Rules) -> DataFrame:
+    """(name, units): stock units each offer would draw; a part listed more than once draws once."""
+    entries = [F.struct(F.col(c).alias("name"), units.alias("units")) for c, units in _kit_draws(rules)]
     kit_uses = kits.select(F.inline(F.array(*entries)))
-    loose_uses = loose.select(F.col("part").alias("name"), d.alias("units"))
+    loose_uses = loose.groupBy(F.col("part").alias("name")).agg(F.max("offer").alias("units"))
     return kit_uses.unionByName(loose_uses).where(F.col("name").isNotNull() & (F.col("units") > 0))
 
 
@@ -78,9 +82,12 @@ def allocate_shared_components(capacity: DataFrame, catalogue: DataFrame, cat_st
             df = df.join(look, c, "left")
         return df
 
-    kit_cols = ["base_part"] + [c for _, c, _, _, _ in SLOTS] + [b for _, _, _, b, _ in SLOTS if b]
+    draws = _kit_draws(rules)
+    kit_cols = [c for c, _ in draws]
     k = attach(kits, kit_cols)
-    smallest = F.least(F.lit(1.0), *[F.coalesce(F.col(f"_s{i}"), F.lit(1.0)) for i in range(len(kit_cols))])
+    for i, (_, units) in enumerate(draws):
+        k = k.withColumn(f"_s{i}", F.when(units > 0, F.coalesce(f"_s{i}", F.lit(1.0))).otherwise(F.lit(1.0)))
+    smallest = F.least(F.lit(1.0), *[F.col(f"_s{i}") for i in range(len(kit_cols))])
     limiting = reduce(lambda acc, i: acc.when((F.col(f"_s{i}") == smallest) & (smallest < 1), F.col(kit_cols[i])),
                       range(1, len(kit_cols)),
                       F.when((F.col("_s0") == smallest) & (smallest < 1), F.col(kit_cols[0])))

@@ -16,13 +16,8 @@ def missing_cost_audit(sellable: DataFrame, threshold: float = 1.0) -> DataFrame
 
 
 def watchlist_audit(sellable: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Sellable rows of watched part families with the first matching watch rule, in part order."""
-    rid = rules.first_match(F.col("part"), rules.watch, lambda e: F.lit(e[0]).cast("bigint"))
-    return (
-        sellable.where(rules.is_watched(F.col("part")))
-        .withColumn("rule_id", rid)
-        .orderBy(ci("part"), F.col("part"), "qty", "origin")
-    )
+    """Sellable rows of watched part families, in part order."""
+    return sellable.where(rules.is_watched(F.col("part"))).orderBy(ci("part"), F.col("part"), "qty", "origin")
 
 
 def destocked_parts(stacked: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -64,7 +59,7 @@ def unmatched_listings(listing_stock: DataFrame, listings: DataFrame) -> DataFra
 
 
 def unlisted_stocked_parts(sellable: DataFrame, eligible: DataFrame, suffix: str = ".1") -> DataFrame:
-    """Catalogue rows with sellable stock above 0 that no single-unit listing offers."""
+    """Catalogue parts with sellable stock above 0 that no single-unit listing offers, with their largest quantity."""
     stocked = sellable.where((F.col("origin") == "catalogue") & (F.col("qty") > 0))
     names = stocked.select(F.concat("part", F.lit(suffix)).alias("_key")).distinct()
     keys = eligible.select("listing_key").where(F.col("listing_key").isNotNull()).distinct()
@@ -72,7 +67,7 @@ def unlisted_stocked_parts(sellable: DataFrame, eligible: DataFrame, suffix: str
     return (
         stocked.withColumn("_key", F.concat("part", F.lit(suffix)))
         .join(listed, "_key", "left_anti")
-        .select("part", "qty", "cost", "part_key")
+        .groupBy("part").agg(F.max("qty").alias("qty"))
     )
 
 

@@ -2,11 +2,7 @@
 
 Each (component, substitute) pair of a BOM slot is an edge between two
 component classes (names equal ignoring case and accents). Groups are the
-connected components, found by repeated linking: every class takes the
-smallest label among itself and its neighbours until no label changes. Each
-round is one join and one grouped min; labels are checkpointed to the
-session's checkpoint folder every round, so the lineage stays one round
-long and a lost executor only recomputes the last round.
+connected components, so chains of any length connect.
 """
 
 from __future__ import annotations
@@ -17,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitfeed.operators.assemblies import SLOTS
+from kitfeed.operators.components import component_labels
 from kitfeed.operators.stock import class_representatives
 from kitfeed.plans.publish import checkpoint_root
 
@@ -42,31 +39,8 @@ def substitute_edges(boms: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(v, label): the smallest vertex of each vertex's connected component."""
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("v", "src"), "src").groupBy("dst").agg(
-            F.min("label").alias("offer")
-        )
-        nxt = labels.join(offers.withColumnRenamed("dst", "v"), "v", "left").select(
-            "v", F.least("label", F.coalesce("offer", "label")).alias("label")
-        ).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"substitute groups did not settle within {max_rounds} rounds")
-
-
 def substitute_groups(spark: SparkSession, boms: DataFrame) -> DataFrame:
-    """(component, group_key, group_size): each linked component class with its group."""
-    labels = connected_labels(spark, substitute_edges(boms))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("component"), F.col("label").alias("group_key"), "group_size"
-    )
+    """(part, group_id, group_size): each linked component class with the smallest of its group."""
+    labels = component_labels(substitute_edges(boms), "src", "dst", "group_id")
+    sizes = labels.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return labels.join(sizes, "group_id").select(F.col("node").alias("part"), "group_id", "group_size")

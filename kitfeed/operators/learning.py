@@ -8,6 +8,8 @@ a transform, so they scale with the tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
@@ -19,6 +21,7 @@ from kitfeed.functions import ci, part_key
 from kitfeed.operators.rules import Rules
 from kitfeed.operators.similarity import similar_names
 from kitfeed.operators.stock import match_names
+from kitfeed.sources.scratch import Scratch
 
 # A valid catalogue cost: a plain decimal number with nothing else but outer spaces.
 VALID_COST = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
@@ -171,42 +174,39 @@ def match_orphan_stock_names(orphans: DataFrame, products: DataFrame, stock_stat
     )
 
 
-def stock_anomaly_scores(stock: DataFrame, threshold: float = 3.5, min_rows: int = 5,
-                         accuracy: int = 10_000) -> DataFrame:
+def stock_anomaly_scores(stock: DataFrame, threshold: float = 3.5, weight: float = 5.0) -> DataFrame:
     """Robust z-score of each active record's quantity within its item and location.
 
-    Median and median absolute deviation per (name, location) come from two
-    grouped approximate percentiles; a group with fewer than ``min_rows``
-    records is scored against the item's records over all locations instead.
-    Records more than ``threshold`` robust deviations from the median are
-    flagged.
+    Median and median absolute deviation are taken per item and location and per item,
+    and blended: a group of ``n`` records counts ``n / (n + weight)``, its item the rest.
+    Records of equal item, location and quantity are counted first, so an item with most
+    of all records leaves few rows. A null name or location is a group of its own. Records
+    more than ``threshold`` robust deviations from the median are flagged.
     """
     rows = stock.where((F.col("is_active") > 0) & F.col("quantity_available").isNotNull())
-    q = F.col("quantity_available")
-
-    def stats(keys, suffix):
-        med = rows.groupBy(*keys).agg(
-            F.percentile_approx(q, 0.5, accuracy).alias(f"med{suffix}"), F.count("*").alias(f"n{suffix}")
-        )
-        dev = rows.join(med, keys).groupBy(*keys).agg(
-            F.percentile_approx(F.abs(q - F.col(f"med{suffix}")), 0.5, accuracy).alias(f"mad{suffix}"),
-            F.avg(F.abs(q - F.col(f"med{suffix}"))).alias(f"meanad{suffix}"),
-        )
-        return med.join(dev, keys)
-
-    local = stats(["name", "location_id"], "_l")
-    item = stats(["name"], "_i")
-    scored = rows.join(local, ["name", "location_id"]).join(item, ["name"])
-    use_local = F.col("n_l") >= min_rows
-    med = F.when(use_local, F.col("med_l")).otherwise(F.col("med_i"))
-    mad = F.when(use_local, F.col("mad_l")).otherwise(F.col("mad_i"))
-    meanad = F.when(use_local, F.col("meanad_l")).otherwise(F.col("meanad_i"))
+    counts = rows.groupBy("name", "location_id", F.col("quantity_available").alias("q")).agg(F.count("*").alias("n"))
+    counts = Scratch(stock.sparkSession).store(counts, "quantities")
+
+    def beside(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+        same = reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"_{k}"]) for k in keys])
+        return left.join(right, same).drop(*[f"_{k}" for k in keys])
+
+    def stats(keys: list[str], end: str) -> DataFrame:
+        med = counts.groupBy(*keys).agg(F.percentile("q", F.lit(0.5), F.col("n")).alias(f"med{end}"), F.sum("n").alias(f"n{end}"))
+        off = F.abs(F.col("q") - F.col(f"med{end}"))
+        return beside(counts, med, keys).withColumn("off", off).groupBy(*keys).agg(
+            F.first(f"med{end}").alias(f"med{end}"), F.first(f"n{end}").alias(f"n{end}"),
+            F.percentile("off", F.lit(0.5), F.col("n")).alias(f"mad{end}"), (F.sum(F.col("off") * F.col("n")) / F.sum("n")).alias(f"meanad{end}"))
+
+    groups = beside(stats(["name", "location_id"], "_l"), stats(["name"], "_i"), ["name"])
+    share = F.col("n_l") / (F.col("n_l") + weight)
+    groups = groups.select("name", "location_id", *(
+        (share * F.col(f"{m}_l") + (1 - share) * F.col(f"{m}_i")).alias(m) for m in ("med", "mad", "meanad")))
     # Modified z-score; when half the records share the median, the mean
     # absolute deviation stands in for the median one.
-    spread = F.when(mad > 0, F.lit(1.4826) * mad).otherwise(F.lit(1.253314) * meanad)
-    score = F.when(F.abs(q - med) == 0, F.lit(0.0)).otherwise(
-        F.abs(q - med) / F.greatest(spread, F.lit(1e-9)))
-    return scored.select(
-        *stock.columns, med.alias("median_qty"), mad.alias("mad_qty"), score.alias("score"),
-        (score > threshold).alias("is_anomaly"),
-    )
+    spread = F.when(F.col("mad") > 0, F.lit(1.4826) * F.col("mad")).otherwise(F.lit(1.253314) * F.col("meanad"))
+    off = F.abs(F.col("quantity_available") - F.col("med"))
+    score = F.when(off == 0, F.lit(0.0)).otherwise(off / F.greatest(spread, F.lit(1e-9)))
+    return beside(rows, groups, ["name", "location_id"]).select(
+        *stock.columns, F.col("med").alias("median_qty"), F.col("mad").alias("mad_qty"), score.alias("score"), (score > threshold).alias("is_anomaly"))

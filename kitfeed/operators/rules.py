@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from kitfeed.functions import contains_any, starts_with_ci
 
-# Rule sets larger than this are refused: rules are configuration, compiled
-# into one expression, not data that grows with the stock.
-MAX_RULES = 10_000
-
 # The rule set the job shipped with: de-stock markers, cap markers (each
 # capped at 4), the block placeholder and the watchlist.
 DEFAULT_DESTOCK = ("46-206084", "46-241627", "47-255074", "47-234413", "47-253179")
@@ -62,18 +58,17 @@ class Rules:
 
     @classmethod
     def from_table(cls, rules: DataFrame, **overrides) -> "Rules":
-        """Rules from a feed_rules DataFrame (rule_id, kind, marker, cap)."""
-        rows = rules.select("rule_id", "kind", "marker", "cap").limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"feed_rules holds more than {MAX_RULES} rules")
+        """Rules from a feed_rules DataFrame (rule_id, kind, marker, cap), a small table of settings."""
+        rows = rules.select("rule_id", "kind", "marker", "cap").collect()
         rows = sorted((r for r in rows if r.marker is not None and r.kind is not None),
                       key=lambda r: r.rule_id)
         kinds: dict[str, list] = {"destock": [], "cap": [], "block": [], "watch": []}
         for r in rows:
             k = r.kind.strip().lower()
             if k == "cap":
-                if r.cap is not None:
-                    kinds[k].append((r.rule_id, r.marker, float(r.cap)))
+                if r.cap is None:
+                    raise ValueError(f"rule {r.rule_id} is a cap rule without a cap")
+                kinds[k].append((r.rule_id, r.marker, float(r.cap)))
             elif k in kinds:
                 kinds[k].append((r.rule_id, r.marker))
         return cls(

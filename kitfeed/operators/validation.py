@@ -1,167 +1,115 @@
-"""Data-quality checks of the source tables: one output row per record and failed check.
+"""Data-quality checks of the source tables.
 
-Row-level checks are one projection and an explode; checks that need other
-rows (repeats, shared ids, unknown names, newer versions) aggregate on the
-exact key first and join the small result back with an inner join, so a key
-held by a large share of all rows can be split by adaptive execution instead
-of landing in one task as a window would.
+``check_*`` gives every row of a table with the names of the checks that it fails.
+``failed_checks`` turns that into one row per row and failed check. Checks that need
+other rows count on distinct names first and join the small result back.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitfeed.functions import ci
+from kitfeed.functions import ci, contains_any, starts_with_ci
 from kitfeed.operators.assemblies import SLOTS
-from kitfeed.operators.state import RECORD_KEY, latest_versions, version_struct
 from kitfeed.operators.stock import class_representatives, match_names
-from kitfeed.operators.tokens import listing_key_tokens
 
-# A cost written as a plain decimal number, nothing else but outer spaces.
-CLEAN_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+DECIMAL = r"^ *-?\d+(\.\d+)? *$"
+PART_COLUMNS = ("part_1", "part_2", "part_3", "part_4", "part_5")
 
 
-def _failed(df: DataFrame, checks: list[tuple[str, Column]], cols) -> DataFrame:
-    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
-    return df.select(*cols, F.explode(F.filter(names, lambda x: x.isNotNull())).alias("check"))
+def _checked(df: DataFrame, checks: dict[str, Column], cols: list[str]) -> DataFrame:
+    names = F.array(*[F.when(failed, F.lit(name)) for name, failed in checks.items()])
+    return df.select(*cols, F.filter(names, lambda x: x.isNotNull()).alias("failed"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols])
-    return left.join(r, cond).drop(*[f"_r_{c}" for c in cols])
+def failed_checks(checked: DataFrame, *cols: str) -> DataFrame:
+    """One row per row and failed check, with ``cols`` (default: all) and failed_check."""
+    return checked.select(*(cols or [c for c in checked.columns if c != "failed"]), F.explode("failed").alias("failed_check"))
 
 
-def _with_copies(df: DataFrame) -> DataFrame:
-    cols = df.columns
-    counts = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    return _null_safe_join(df, counts, cols)
+def _any(conditions: list[Column]) -> Column:
+    return F.greatest(*[F.coalesce(c, F.lit(False)) for c in conditions])
 
 
-def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "")
+def _filled(c: str) -> Column:
+    return F.coalesce(F.col(c) != "", F.lit(False))
 
 
-def _known_flag(df: DataFrame, col: str, products: DataFrame, flag: str) -> DataFrame:
+def _with_known(df: DataFrame, col: str, products: DataFrame, flag: str) -> DataFrame:
+    """Add whether the value equals a catalogue part, ignoring case and accents."""
     parts = products.select("part").where(F.col("part").isNotNull())
     known = match_names(df, col, parts, "part").select(col).distinct().withColumn(flag, F.lit(True))
     return df.join(known, col, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
-def validate_stock_levels(stock: DataFrame, products: DataFrame) -> DataFrame:
-    """Failed checks of live stock records."""
-    cols = stock.columns
-    df = _with_copies(stock)
-    df = _known_flag(df, "name", products, "_known")
-    latest = latest_versions(stock).select(*RECORD_KEY, version_struct().alias("_latest"))
-    df = _null_safe_join(df, latest, list(RECORD_KEY))
-    q, name = F.col("quantity_available"), F.col("name")
-    checks = [
-        ("name_missing", _blank(name)),
-        ("name_too_long", F.length(name) > 150),
-        ("name_untrimmed", name != F.trim(name)),
-        ("name_unknown", name.isNotNull() & ~F.col("_known")),
-        ("location_missing", _blank(F.col("location_id"))),
-        ("quantity_missing", q.isNull()),
-        ("quantity_negative", q < 0),
-        ("quantity_fractional", q != F.floor(q)),
-        ("active_flag_invalid", F.col("is_active").isNull() | ~F.col("is_active").isin(0, 1)),
-        ("last_modified_missing", F.col("last_modified").isNull()),
-        ("modified_after_fetch", F.col("last_modified") > F.col("fetched_at")),
-        ("repeated_row", F.col("_copies") > 1),
-        ("superseded_version", version_struct() < F.col("_latest")),
-    ]
-    return _failed(df, checks, cols)
-
-
-def validate_product_details(products: DataFrame) -> DataFrame:
-    """Failed checks of catalogue rows: names, spellings, repeats and costs."""
-    cols = products.columns
-    df = _with_copies(products)
-    reps = class_representatives(products, "part")
-    spellings = reps.groupBy("_rep").agg(F.count("*").alias("_sp"))
-    df = df.join(reps.join(spellings, "_rep").select("part", "_sp"), "part", "left")
-    cost, part = F.col("cost"), F.col("part")
-    clean = cost.rlike(CLEAN_DECIMAL)
-    checks = [
-        ("part_missing", _blank(part)),
-        ("part_untrimmed", part != F.trim(part)),
-        ("spelling_collision", F.col("_sp") > 1),
-        ("repeated_row", F.col("_copies") > 1),
-        ("cost_missing", _blank(cost)),
-        ("cost_unparsable", ~_blank(cost) & ~clean),
-        ("cost_not_positive", clean & (F.trim(cost).try_cast("double") <= 0)),
-        ("category_missing", F.col("category").isNull()),
-    ]
-    return _failed(df, checks, cols)
-
-
-def validate_listing_sets(listings: DataFrame) -> DataFrame:
-    """Failed checks of listings: missing or shared ids, missing keys, keys that disagree with part columns."""
-    cols = listings.columns
-    df = _with_copies(listings)
-    shared = (
-        listings.where(F.col("listing_id").isNotNull()).distinct().groupBy("listing_id")
-        .agg(F.count("*").alias("_versions"))
-    )
-    df = df.join(shared, "listing_id", "left")
-    parts = F.array_sort(F.array_distinct(F.filter(
-        F.array(*[F.lower(F.col(c)) for c in ("part_1", "part_2", "part_3", "part_4", "part_5")]),
-        lambda x: x.isNotNull() & (x != ""),
-    )))
-    keys = listings.select(F.lit(None).cast("string").alias("listing_id"), "listing_key").distinct()
-    tok = listing_key_tokens(keys)
-    key_parts = tok.groupBy("listing_key").agg(
-        F.array_sort(F.array_distinct(F.collect_list(F.lower("part")))).alias("_kp")
-    )
-    df = df.join(key_parts, "listing_key", "left")
+def _with_class_size(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Add the number of rows whose value is equal ignoring case and accents; null for null."""
+    spellings = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("_n")).join(class_representatives(df, col), col)
+    sizes = spellings.groupBy("_rep").agg(F.sum("_n").alias(name))
+    return df.join(spellings.join(sizes, "_rep").select(col, name), col, "left")
+
+
+def check_stock_levels(stock: DataFrame, products: DataFrame) -> DataFrame:
+    """Live stock records: names, places, quantities, flags and age."""
+    name, q = F.col("name"), F.col("quantity_available")
+    return _checked(_with_known(stock, "name", products, "_known"), {
+        "null_name": name.isNull(),
+        "blank_name": F.trim(name) == "",
+        "padded_name": (F.trim(name) != "") & (F.trim(name) != name),
+        "long_name": F.length(name) > 150,
+        "unknown_item": name.isNotNull() & ~F.col("_known"),
+        "null_location": ~_filled("location_id"),
+        "null_quantity": q.isNull(),
+        "negative_quantity": q < 0,
+        "fractional_quantity": q != F.floor(q),
+        "null_active": F.col("is_active").isNull(),
+        "stale_record": F.expr("last_modified is null or last_modified < fetched_at - interval 24 hours"),
+    }, stock.columns)
+
+
+def check_product_details(products: DataFrame) -> DataFrame:
+    """Catalogue rows: missing names, spellings of one part, and costs."""
+    part, cost = F.col("part"), F.col("cost")
+    return _checked(_with_class_size(products, "part", "_rows"), {
+        "null_part": part.isNull(),
+        "blank_part": F.trim(part) == "",
+        "duplicate_part": F.col("_rows") > 1,
+        "bad_cost": cost.isNull() | ~cost.rlike(DECIMAL),
+        "zero_cost": cost.rlike(DECIMAL) & (F.trim(cost).try_cast("double") == 0),
+        "legacy_part": starts_with_ci(part, "BIL") & contains_any(part, ["cc"]),
+    }, products.columns)
+
+
+def check_listing_sets(listings: DataFrame) -> DataFrame:
+    """Listings: ids, keys, and single-unit keys that name none of the listing's parts."""
     key = F.col("listing_key")
-    checks = [
-        ("listing_id_missing", F.col("listing_id").isNull()),
-        ("listing_id_shared", F.col("_versions") > 1),
-        ("listing_key_missing", _blank(key)),
-        ("listing_key_untrimmed", key != F.trim(key)),
-        ("key_parts_mismatch", ~_blank(key) & (F.col("_kp") != parts)),
-        ("product_line_missing", F.col("product_line").isNull()),
-        ("repeated_row", F.col("_copies") > 1),
-    ]
-    return _failed(df, checks, cols)
-
-
-def validate_kit_boms(boms: DataFrame, products: DataFrame) -> DataFrame:
-    """Failed checks of kit BOM rows: base parts, repeats, unknown components and needs."""
-    cols = boms.columns
-    df = _with_copies(boms)
-    reps = class_representatives(boms, "base_part")
-    versions = boms.join(reps, "base_part").drop("base_part").distinct().groupBy("_rep").agg(
-        F.count("*").alias("_bv")
-    )
-    df = df.join(reps.join(versions, "_rep").select("base_part", "_bv"), "base_part", "left")
-    checks = [
-        ("base_part_missing", _blank(F.col("base_part"))),
-        ("base_part_repeated", F.col("_bv") > 1),
-        ("repeated_row", F.col("_copies") > 1),
-    ]
-    for s, c, n, b, bn in SLOTS:
-        df = _known_flag(df, c, products, f"_k_{c}")
-        comp, need = F.col(c), F.col(n)
-        present = ~_blank(comp)
-        checks += [
-            (f"unknown_{c}", present & ~F.col(f"_k_{c}")),
-            (f"{n}_invalid", present & (need.isNull() | (need <= 0))),
-            (f"{n}_fractional", present & (need != F.floor(need))),
-            (f"{n}_without_component", ~present & (need > 0)),
-        ]
-        if b:
-            df = _known_flag(df, b, products, f"_k_{b}")
-            back, bneed = F.col(b), F.col(bn)
-            bpresent = ~_blank(back)
-            checks += [
-                (f"unknown_{b}", bpresent & ~F.col(f"_k_{b}")),
-                (f"{b}_same_as_primary", ci(back) == ci(comp)),
-                (f"{bn}_invalid", bpresent & (bneed.isNull() | (bneed <= 0))),
-            ]
-    return _failed(df, checks, cols)
+    ids = listings.where("listing_id is not null").groupBy("listing_id").agg(F.count("*").alias("_rows"))
+    named = F.substring_index(key, ".", -1) == "1"
+    text = F.expr("left(listing_key, length(listing_key) - 2)")
+    return _checked(listings.join(ids, "listing_id", "left"), {
+        "null_id": F.col("listing_id").isNull(),
+        "shared_id": F.col("_rows") > 1,
+        "null_key": key.isNull(),
+        "no_parts": ~_any([_filled(c) for c in PART_COLUMNS]),
+        "key_part_mismatch": named & key.endswith(".1") & ~key.contains(" ") & ~_any([ci(text) == ci(c) for c in PART_COLUMNS]),
+        "null_line": F.col("product_line").isNull(),
+    }, listings.columns)
+
+
+def check_kit_boms(boms: DataFrame, products: DataFrame) -> DataFrame:
+    """Kit BOM rows: base parts, unknown components, and needs that do not fit them."""
+    slots = [(c, n) for _, c, n, _, _ in SLOTS] + [(b, n) for _, _, _, b, n in SLOTS if b]
+    df = _with_class_size(boms, "base_part", "_rows")
+    for c in ["base_part", *(c for c, _ in slots)]:
+        df = _with_known(df, c, products, f"_known_{c}")
+    return _checked(df, {
+        "null_base": F.col("base_part").isNull(),
+        "duplicate_base": F.col("_rows") > 1,
+        "unknown_base": F.col("base_part").isNotNull() & ~F.col("_known_base_part"),
+        "unknown_component": _any([_filled(c) & ~F.col(f"_known_{c}") for c, _ in slots]),
+        "missing_need": _any([_filled(c) & (F.col(n).isNull() | (F.col(n) <= 0)) for c, n in slots]),
+        "orphan_need": _any([~_filled(c) & (F.col(n) > 0) for c, n in slots]),
+        "self_backup": _any([_filled(b) & (ci(b) == ci(c)) for _, c, _, b, _ in SLOTS if b]),
+        "null_cost": F.col("kit_cost").isNull(),
+    }, boms.columns)

@@ -33,6 +33,7 @@ from kitfeed.plans.feed import FeedInputs, FeedPlan
 from kitfeed.plans.storage import storage_faithful_feed
 from kitfeed.plans.publish import merge_into_snapshot, output_root, publish_snapshot, read_snapshot
 from kitfeed.sources import exports as EX
+from kitfeed.sources.scratch import Scratch
 from kitfeed.sources.tables import FEED, LISTING_STOCK, STOCK_LEVELS, Sources, as_sources, read_table
 
 
@@ -514,24 +515,43 @@ def sample_listings_per_line(spark: SparkSession, source_dir: str, seed: int = 4
 
 # Data-quality checks -----------------------------------------------------------
 
-def validate_stock_levels(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Live stock records that fail a check, one row per record and failed check."""
-    return V.validate_stock_levels(_stock(spark, source_dir), _products(spark, source_dir))
+def _quarantined(spark: SparkSession, checked: DataFrame, name: str, condition: str, target: str | None) -> DataFrame:
+    """Publish the rows for which the condition holds as quarantine and the others as clean; the checked rows."""
+    checked = Scratch(spark).store(checked, name)
+    target = (target or _run_folder(spark, name)).rstrip("/")
+    publish_snapshot(checked.where(condition), f"{target}/quarantine")
+    publish_snapshot(checked.where(f"not ({condition})").drop("failed"), f"{target}/clean")
+    return checked
 
 
-def validate_product_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Catalogue rows that fail a check, one row per row and failed check."""
-    return V.validate_product_details(_products(spark, source_dir))
+def validate_stock_levels(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Live stock records that fail a check, one row per record and failed check.
+
+    Rows with a failed check go to the table ``quarantine`` under ``target``, the others to ``clean``.
+    """
+    checked = V.check_stock_levels(_stock(spark, source_dir), _products(spark, source_dir))
+    return V.failed_checks(_quarantined(spark, checked, "validate_stock_levels", "size(failed) > 0", target))
+
+
+def validate_product_details(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Catalogue rows that fail a check, one row per row and failed check.
+
+    Rows without a part name go to the table ``quarantine`` under ``target``, the others to ``clean``.
+    """
+    nameless = "arrays_overlap(failed, array('null_part', 'blank_part'))"
+    checked = V.check_product_details(_products(spark, source_dir))
+    return V.failed_checks(_quarantined(spark, checked, "validate_product_details", nameless, target), "part", "cost")
 
 
 def validate_listing_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listings that fail a check, one row per listing row and failed check."""
-    return V.validate_listing_sets(as_sources(source_dir).read(spark, "listing_sets"))
+    checked = V.check_listing_sets(as_sources(source_dir).read(spark, "listing_sets"))
+    return V.failed_checks(checked, "listing_id", "listing_key", "product_line")
 
 
 def validate_kit_boms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kit BOM rows that fail a check, one row per row and failed check."""
-    return V.validate_kit_boms(_boms(spark, source_dir), _products(spark, source_dir))
+    return V.failed_checks(V.check_kit_boms(_boms(spark, source_dir), _products(spark, source_dir)))
 
 
 # Learned helpers -------------------------------------------------------------

@@ -20,7 +20,9 @@ from kitfeed.functions import leading_number
 
 # One field: a quoted field, an unquoted field that does not start with a
 # quote and holds no comma, or nothing.
-FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
+# Possessive repeats keep no way back, so fields of any length parse.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD = rf'({QUOTED}|[^,"][^,]*+|)'
 NULL_MARK = r"\N"
 
 STOCK_EXPORT_COLUMNS = (
@@ -50,13 +52,13 @@ def _line_pattern(n: int) -> str:
     return "^" + ",".join([FIELD] * n) + "$"
 
 
-# Splits a line into its fields, a quoted field being one field.
-TOKEN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field with the comma before it, so that an empty field is a match too.
+TOKEN = rf',({QUOTED}|[^,]*+)'
 
 
 def split_fields(line: Column) -> Column:
     """The raw fields of a line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(TOKEN), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(TOKEN), F.lit(1))
 
 
 def field_count(line: Column) -> Column:

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from kitfeed.sources.exports import stock_export_ingest
 from kitfeed.sources import exports as EX
 from kitfeed.sources.tables import Sources
 from tests.oracle import rows_of
@@ -43,3 +44,13 @@ def test_files_read_in_batch_equal_the_line_table(spark, sf0001, scratch):
     assert Counter(rows_of(parsed.quarantine)) == Counter(rows_of(expected.quarantine))
     direct = EX.read_stock_export_files(spark, folder)
     assert direct.rows.count() == expected.rows.count()
+
+
+def test_empty_first_field_and_very_long_quoted_fields(spark):
+    # Made-up lines: an empty item, a field of 100,000 characters, and one of doubled quotes.
+    long, quotes = "x" * 100_000, '""' * 50_000
+    lines = [",WH01,C-1,S9,7", f'"{long}",WH01,C-1,S9,7', f'"{quotes}",WH01,C-1,S9,7', ",,,,", ",a,b"]
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines, 2)], "file_name string, line_no int, line string")
+    parsed = stock_export_ingest(df)
+    assert {r.line_no: r.item for r in parsed.rows.collect()} == {2: "", 3: long, 4: '"' * 50_000, 5: ""}
+    assert [r.reason for r in parsed.quarantine.collect()] == ["field_count_3"]

@@ -8,6 +8,7 @@ import unicodedata
 from kitfeed.operators.rules import Rules
 from kitfeed.plans import jobs as J
 from kitfeed.plans.feed import FeedInputs, FeedPlan
+from kitfeed.operators.components import component_labels
 from kitfeed.operators.allocation import allocate_shared_components
 from kitfeed.sources.tables import KIT_BOMS, LISTING_SETS, PRODUCT_DETAILS, STOCK_LEVELS, Sources
 
@@ -17,7 +18,7 @@ def _key(s):
 
 
 def test_substitute_groups_match_union_find(spark, sf001):
-    got = {r.component: (r.group_key, r.group_size) for r in J.substitute_groups(spark, sf001).collect()}
+    got = {r.part: (r.group_id, r.group_size) for r in J.substitute_groups(spark, sf001).collect()}
     boms = Sources(sf001).read(spark, "kit_boms").collect()
     spell = {}
     pairs = []
@@ -81,3 +82,27 @@ def test_allocation_scales_shared_stock(spark):
     base_used = out["BIL46-9_cc1"].allocated_qty + out["BIL46-9_cc2"].allocated_qty + out["BIL46-9"].allocated_qty
     mount_used = 0.5 * (out["BIL46-9_cc1"].allocated_qty + out["BIL46-9_cc2"].allocated_qty) + out["MNT-9"].allocated_qty
     assert base_used <= 10 and mount_used <= 5
+
+
+def test_long_chain_is_one_component(spark):
+    links = spark.range(1500).selectExpr("id as a", "id + 1 as b")
+    got = component_labels(links, "a", "b").collect()
+    assert len(got) == 1501 and {r.component for r in got} == {0}
+
+
+def test_links_without_two_ends_join_nothing(spark):
+    links = spark.createDataFrame([(1, 2), (2, 1), (2, None), (3, 3), (5, 4)], "a long, b long")
+    assert sorted(tuple(r) for r in component_labels(links, "a", "b").collect()) == [(1, 1), (2, 1), (4, 4), (5, 4)]
+
+
+def test_unused_substitute_and_repeated_catalogue_row_cost_nothing(spark):
+    t = dt.datetime(2026, 12, 1)
+    stock = spark.createDataFrame([(n, "W", None, None, q, 1, t, t) for n, q in (("BIL46-9", 10.0), ("MNT-9", 100.0), ("MNT-8", 5.0))], STOCK_LEVELS)
+    names = ["BIL46-9", "MNT-9", "MNT-8", "MNT-8"]
+    products = spark.createDataFrame([(n, "1", None, None, t) for n in names], PRODUCT_DETAILS)
+    boms = spark.createDataFrame([("BIL46-9", 5.0, "MNT-9", 1.0, None, None, None, None, "MNT-8", 1.0, None, None)], KIT_BOMS)
+    listings = spark.createDataFrame([("K1", "BIL46-9_cc1.1", "6112 Assembled", "BIL46-9_cc1", "", "", "", "", "t")], LISTING_SETS)
+    plan = FeedPlan(FeedInputs(stock, products, listings, boms, Rules(destock=(), caps=(), block=(), watch=())))
+    out = [r for r in allocate_shared_components(plan.assembly_capacity, plan.catalogue, plan.catalogue_stock, plan.rules).collect()]
+    assert {r.allocated_qty for r in out if r.part == "MNT-8"} == {5.0}
+    assert [r.allocated_qty for r in out if r.part == "BIL46-9_cc1"] == [5.0]  # half of the base part, which is also sold loose

@@ -98,3 +98,9 @@ def test_match_orphan_by_key_and_trigram(spark):
     assert got["mnt 000123 "] == ("MNT-000123", "part_key")
     assert got["SHOCK-ABSORBER-77X"] == ("SHOCK-ABSORBER-77", "trigram")
     assert "QQQ" not in got
+
+
+def test_anomaly_scores_keep_records_without_name_or_location(spark):
+    t = dt.datetime(2026, 12, 1)
+    rows = [(None, None, None, None, 1.0, 1, t, t), ("A", None, None, None, 2.0, 1, t, t), (None, "W", None, None, 3.0, 1, t, t)]
+    assert ML.stock_anomaly_scores(spark.createDataFrame(rows, STOCK_LEVELS)).count() == 3

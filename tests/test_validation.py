@@ -1,100 +1,73 @@
-"""Data-quality checks flag exactly the records that break a rule, on small made-up tables."""
+"""Each data-quality check flags the rows that break it, on small made-up tables."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
 
 from kitfeed.operators import validation as V
 from kitfeed.sources.tables import KIT_BOMS, LISTING_SETS, PRODUCT_DETAILS, STOCK_LEVELS
 
-T0 = dt.datetime(2026, 12, 1, 10, 0, 0)
-T1 = dt.datetime(2026, 12, 2, 10, 0, 0)
+T0 = dt.datetime(2026, 12, 1, 10)
+T1 = dt.datetime(2026, 12, 2, 10)
+LATE = dt.datetime(2026, 12, 2, 11)
 
 
-def _products(spark):
+def products(spark):
     # Made-up catalogue rows for the checks.
     return spark.createDataFrame([
-        ("MNT-1", "10.00", "Mounts", None, T0),
-        ("mnt-1", "$12", "Mounts", None, T0),
-        ("CLP-1", "0", None, None, T0),
-        ("CLP-1", "0", None, None, T0),
-        (None, "", "x", None, T0),
-        ("SHK-1 ", "9.99 ea", "Shocks", None, T0),
+        ("CAFÉ-1", "10.00", None, None, T0), ("cafe-1", "$12", None, None, T0), ("CLP-1", " 0 ", None, None, T0),
+        (None, None, None, None, T0), ("  ", "7", None, None, T0), ("BIL47-1_CC1", "1,234.00", None, None, T0),
     ], PRODUCT_DETAILS)
 
 
+def by(checked, column):
+    return {r[column]: set(r.failed) for r in checked.collect()}
+
+
 def test_stock_checks(spark):
-    stock = spark.createDataFrame([
-        ("MNT-1", "WH1", None, None, 5.0, 1, T0, T1),
-        ("MNT-1", "WH1", None, None, 5.0, 1, T0, T1),
-        ("MNT-1", "WH2", None, "S1", 4.0, 1, T0, T1),
-        ("MNT-1", "WH2", None, "S1", 3.0, 1, T1, T1),
-        ("GHOST-9", "", None, None, -1.5, 2, None, T1),
-        (None, None, None, None, None, None, T1, T0),
-    ], STOCK_LEVELS)
-    got = V.validate_stock_levels(stock, _products(spark)).collect()
-    by = defaultdict(set)
-    for r in got:
-        by[(r.name, r.location_id, r.quantity_available)].add(r.check)
-    assert by[("MNT-1", "WH1", 5.0)] == {"repeated_row"}
-    assert by[("MNT-1", "WH2", 4.0)] == {"superseded_version"}
-    assert ("MNT-1", "WH2", 3.0) not in by
-    assert by[("GHOST-9", "", -1.5)] == {
-        "name_unknown", "location_missing", "quantity_negative", "quantity_fractional",
-        "active_flag_invalid", "last_modified_missing",
-    }
-    assert by[(None, None, None)] == {
-        "name_missing", "location_missing", "quantity_missing", "active_flag_invalid",
-        "modified_after_fetch",
+    rows = [
+        ("Cafe-1", "W", None, "a", 5.0, 1, T0, T1), (None, "", None, "b", None, None, None, T1), (" ", "W", None, "c", -1.5, 0, T0, LATE),
+        ("CLP-1 ", None, None, "d", 1.0, 1, T1, T1), ("x" * 151, "W", None, "e", 0.0, 2, T1, T1),
+    ]
+    assert by(V.check_stock_levels(spark.createDataFrame(rows, STOCK_LEVELS), products(spark)), "serial") == {
+        "a": set(),
+        "b": {"null_name", "null_location", "null_quantity", "null_active", "stale_record"},
+        "c": {"blank_name", "unknown_item", "negative_quantity", "fractional_quantity", "stale_record"},
+        "d": {"padded_name", "unknown_item", "null_location"},
+        "e": {"long_name", "unknown_item"},
     }
 
 
 def test_product_checks(spark):
-    got = V.validate_product_details(_products(spark)).collect()
-    by = defaultdict(set)
-    for r in got:
-        by[(r.part, r.cost)].add(r.check)
-    assert by[("MNT-1", "10.00")] == {"spelling_collision"}
-    assert by[("mnt-1", "$12")] == {"spelling_collision", "cost_unparsable"}
-    assert by[("CLP-1", "0")] == {"repeated_row", "cost_not_positive", "category_missing"}
-    assert by[(None, "")] == {"part_missing", "cost_missing"}
-    assert by[("SHK-1 ", "9.99 ea")] == {"part_untrimmed", "cost_unparsable"}
+    assert by(V.check_product_details(products(spark)), "part") == {
+        "CAFÉ-1": {"duplicate_part"}, "cafe-1": {"duplicate_part", "bad_cost"}, "CLP-1": {"zero_cost"},
+        None: {"null_part", "bad_cost"}, "  ": {"blank_part"}, "BIL47-1_CC1": {"bad_cost", "legacy_part"},
+    }
 
 
 def test_listing_checks(spark):
-    listings = spark.createDataFrame([
-        ("L1", "MNT-1.1", "Mounts", "MNT-1", "", None, "", "", "t"),
-        ("L2", "MNT-1.1", "Mounts", "CLP-1", "", None, "", "", "t"),
-        ("L2", "MNT-1.1 ", "Mounts", "MNT-1", "", None, "", "", "t"),
-        (None, None, None, "", "", "", "", "", "t"),
-        ("L3", "mnt-1.1 CLP-1.2", "Kits", "CLP-1", "MNT-1", None, "", "", "t"),
-    ], LISTING_SETS)
-    got = V.validate_listing_sets(listings).collect()
-    by = defaultdict(set)
-    for r in got:
-        by[(r.listing_id, r.listing_key)].add(r.check)
-    assert ("L1", "MNT-1.1") not in by
-    assert ("L3", "mnt-1.1 CLP-1.2") not in by
-    assert by[("L2", "MNT-1.1")] == {"listing_id_shared", "key_parts_mismatch"}
-    assert by[("L2", "MNT-1.1 ")] == {"listing_id_shared", "listing_key_untrimmed"}
-    assert by[(None, None)] == {"listing_id_missing", "listing_key_missing", "product_line_missing"}
+    rows = [
+        ("1", "cafe-1.1", "a", "", "CAFÉ-1", None, None, None, "t"), ("1", "X.1", None, "Y", None, None, None, None, "u"),
+        (None, None, "a", None, "", None, None, None, "v"), ("2", "X.1 Y.2", "a", "Z", None, None, None, None, "w"),
+    ]
+    assert by(V.check_listing_sets(spark.createDataFrame(rows, LISTING_SETS)), "title") == {
+        "t": {"shared_id"}, "u": {"shared_id", "key_part_mismatch", "null_line"}, "v": {"null_id", "null_key", "no_parts"}, "w": set(),
+    }
 
 
 def test_bom_checks(spark):
-    boms = spark.createDataFrame([
-        ("BIL46-1", 100.0, "MNT-1", 1.0, "CLP-1", 0.5, None, None, "mnt-1", 2.0, "", 0.0),
-        ("bil46-1", 120.0, "MNT-1", 1.0, None, None, None, None, None, None, None, None),
-        ("BIL46-2", 90.0, "NOPE-1", 0.0, "", 2.0, None, None, "CLP-1", None, None, None),
-        ("BIL46-2", 90.0, "NOPE-1", 0.0, "", 2.0, None, None, "CLP-1", None, None, None),
-    ], KIT_BOMS)
-    got = V.validate_kit_boms(boms, _products(spark)).collect()
-    by = defaultdict(set)
-    for r in got:
-        by[(r.base_part, r.kit_cost)].add(r.check)
-    assert by[("BIL46-1", 100.0)] == {"base_part_repeated", "need_2_fractional", "backup_1_same_as_primary"}
-    assert by[("bil46-1", 120.0)] == {"base_part_repeated"}
-    assert by[("BIL46-2", 90.0)] == {
-        "repeated_row", "unknown_component_1", "need_1_invalid", "need_2_without_component",
-        "backup_need_1_invalid",
+    rows = [
+        ("café-1", 1.0, "CLP-1", 1.0, None, None, None, None, "clp-1", 1.0, None, None),
+        ("CAFE-1", None, "", 2.0, "NEW-1", None, None, 0.0, None, None, None, None),
+        (None, 2.0, None, None, None, None, None, None, None, None, None, None),
+        ("ODD", 3.0, "CLP-1", 1.0, None, None, None, None, None, None, None, None),
+    ]
+    assert by(V.check_kit_boms(spark.createDataFrame(rows, KIT_BOMS), products(spark)), "kit_cost") == {
+        1.0: {"duplicate_base", "self_backup"}, None: {"duplicate_base", "orphan_need", "unknown_component", "missing_need", "null_cost"},
+        2.0: {"null_base"}, 3.0: {"unknown_base"},
     }
+
+
+def test_one_row_per_failed_check(spark):
+    rows = V.failed_checks(V.check_product_details(products(spark)), "part", "cost")
+    assert rows.columns == ["part", "cost", "failed_check"] and rows.count() == 9
