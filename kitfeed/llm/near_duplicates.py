@@ -5,15 +5,17 @@ smallest values, a uniform sample of its set. Documents with equal sets form a c
 and the classes are linked:
 
 1. Inverted lists of the retained values say how many classes retain a value. Two
-   sets that are similar enough share at least half of their sketches, so a class with
-   fewer shared values has no partner and is left out.
+   sets that are similar enough share more than half of their sketches, so they share a
+   value among the rarer half of each, and only that half stays in the lists. Lines and
+   passages that many texts share are common values and hardly ever stay.
 2. A short list gives all its pairs. A long list gives each member with the list's
    most central class, the one whose values are the most common: edits of one text are
    closest to that text. So lists of any length give a number of pairs in proportion.
 3. The smallest values of two sketches' union estimate the similarity; pairs far below
    the threshold end there, and the others are confirmed on their full sets.
-4. Confirmed links make components. While a round has found links, lists that still
-   hold several components try more of their central classes, none of them twice.
+4. Confirmed links make components. While a round has found links, long lists that
+   still hold several components try the next central classes, four times as many in
+   each round, on the members of other components.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitfeed.llm.words import hash_words, pieces, shingles
@@ -31,8 +33,7 @@ from kitfeed.operators.components import component_labels
 from kitfeed.sources.scratch import Scratch
 
 SHORT_LIST = 32
-PAIRED = 12  # similar sets have one of their so many smallest values in common, but for one in a hundred million
-LEADERS = 8  # per list in each later round
+LEADERS = 16  # per long list up to the second round, and four times as many up to each later one
 MARGIN = 0.3  # an estimate from 64 values is off by more in one of a billion pairs
 
 
@@ -90,45 +91,43 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, k: int = 64)
         F.min("doc_id").alias("doc_id"), F.first("hashes").alias("hashes"))
     classes = scratch.store(classes, "classes")
 
-    values = classes.select("doc_id", F.size("hashes").alias("kept"), F.posexplode("hashes").alias("at", "value"))
+    values = classes.select("doc_id", F.size("hashes").alias("kept"), F.explode("hashes").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
-    listed = values.join(common, "value")
-    partnered = listed.groupBy("doc_id").agg(F.sum("members").alias("central"), F.count("*").alias("shared"), F.first("kept").alias("kept"))
-    partnered = partnered.where("2 * shared >= kept").select("doc_id", (F.col("central") / F.col("kept")).alias("central"))
-    partnered = scratch.store(partnered, "partnered")
-    lists = scratch.store(values.select("doc_id", "value", "at").join(partnered, "doc_id"), "lists")
-    texts = docs.select("doc_id", "text").join(partnered.select("doc_id"), "doc_id")
+    ranked = values.join(common, "value").groupBy("doc_id").agg(
+        F.first("kept").alias("kept"), F.sum("members").alias("central"), F.sort_array(F.collect_list(F.struct("members", "value"))).alias("shared"))
+    left = F.ceil(F.col("kept") / 2) - F.col("kept") + F.size("shared")  # values of one class are the rarest
+    rare = ranked.where(left > 0).select("doc_id", (F.col("central") / F.col("kept")).alias("central"), F.explode(F.slice("shared", 1, left.cast("int"))).alias("v"))
+    rare = scratch.store(rare.select("doc_id", "central", "v.value"), "rare")
+    sizes = rare.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
+    lists = scratch.store(rare.join(sizes, "value"), "lists")
+
+    short, long = lists.where(F.col("members") <= SHORT_LIST), lists.where(F.col("members") > SHORT_LIST)
+    order = Window.partitionBy("value").orderBy(F.desc("central"), "doc_id")
+    pairs = short.select("value", F.col("doc_id").alias("a")).join(short.select("value", F.col("doc_id").alias("b")), "value").where("a < b").select("a", "b")
+    centre = long.groupBy("value").agg(F.max_by("doc_id", F.struct("central", "doc_id")).alias("a"))
+    pairs = pairs.unionAll(long.join(centre, "value").where("a <> doc_id").select(F.least("a", "doc_id"), F.greatest("a", "doc_id")))
+    texts = docs.select("doc_id", "text").join(lists.select("doc_id").distinct(), "doc_id")
     sets = scratch.store(shingle_sets(texts, n).dropDuplicates(["doc_id"]), "sets")
 
-    links, labels, round_ = None, lists.select("doc_id", F.col("doc_id").alias("component")).distinct(), 0
-    led = None
+    links, labels, tried, leaders = None, None, None, LEADERS
     while True:
-        members = lists.join(labels, "doc_id")
-        open_ = members if led is None else members.join(led, "doc_id", "left_anti")
-        first = F.max_by(F.struct("doc_id", "component"), F.struct("central", "doc_id"))
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(LEADERS if round_ else 1))
-        leaders = open_.groupBy("value", part.alias("part")).agg(first.alias("leader"))
-        sizes = members.groupBy("value").agg(F.count("*").alias("members"), F.count_distinct("component").alias("parts"))
-        leaders = leaders.join(sizes.where("parts > 1"), "value")
-        pairs = members.join(leaders.where(F.lit(round_ > 0) | (F.col("members") > SHORT_LIST)), "value").where(
-            "component <> leader.component").select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"))
-        if round_ == 0:
-            short = members.where(F.col("at") < PAIRED).join(sizes.where(f"members between 2 and {SHORT_LIST}"), "value").select("value", "doc_id")
-            pairs = pairs.unionAll(short.select("value", F.col("doc_id").alias("a")).join(
-                short.select("value", F.col("doc_id").alias("b")), "value").where("a < b").select("a", "b"))
-        pairs = scratch.store(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"pairs{round_}")
-        found = scratch.store(similar_pairs(pairs, classes, sets, k, percent), f"links{round_}")
+        pairs = pairs.distinct() if tried is None else pairs.distinct().join(tried, ["a", "b"], "left_anti")
+        pairs = scratch.store(pairs, f"pairs{leaders}")
+        tried = pairs if tried is None else tried.unionAll(pairs)
+        found = scratch.store(similar_pairs(pairs, classes, sets, k, percent), f"links{leaders}")
         if found.isEmpty():
             break
         links = found if links is None else links.unionAll(found)
-        led = leaders.select("leader.doc_id").distinct() if led is None else led.unionAll(leaders.select("leader.doc_id")).distinct()
-        led = scratch.store(led, f"led{round_}")
-        joined = component_labels(links, "a", "b").withColumnRenamed("node", "doc_id")
-        labels = scratch.store(partnered.select("doc_id").join(joined, "doc_id", "left").select(
-            "doc_id", F.coalesce("component", "doc_id").alias("component")), f"labels{round_}")
-        round_ += 1
-
-    whole = classes.select("print", "doc_id").join(labels, "doc_id", "left").select("print", F.coalesce("component", "doc_id").alias("_class"))
+        labels = scratch.store(component_labels(links, "a", "b").withColumnRenamed("node", "doc_id"), f"labels{leaders}")
+        members = long.join(labels, "doc_id", "left").select("value", "doc_id", "central", F.coalesce("component", "doc_id").alias("component"))
+        leading = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
+        leading = leading.select("value", F.col("doc_id").alias("leader"), F.col("component").alias("led"))
+        pairs = members.join(leading, "value").where("component <> led").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
+        leaders *= 4
+
+    whole = classes.select("print", F.col("doc_id").alias("_class"))
+    if labels is not None:
+        whole = classes.select("print", "doc_id").join(labels, "doc_id", "left").select("print", F.coalesce("component", "doc_id").alias("_class"))
     out = sketches.select("doc_id", "n_shingles", "print").join(whole, "print", "left")
     return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.col("_class"))).otherwise(
         F.col("doc_id")).alias("component_id"))
