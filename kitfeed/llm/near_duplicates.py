@@ -14,8 +14,8 @@ and the classes are linked:
 3. The smallest values of two sketches' union estimate the similarity; pairs far below
    the threshold end there, and the others are confirmed on their full sets.
 4. Confirmed links make components. While a round has found links, long lists that
-   still hold several components try the next central classes, four times as many in
-   each round, on the members of other components.
+   still hold several components try their next central classes on the members of
+   other components. Each round's pairs grow in proportion to the lists.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from kitfeed.operators.components import component_labels
 from kitfeed.sources.scratch import Scratch
 
 SHORT_LIST = 32
-LEADERS = 16  # per long list up to the second round, and four times as many up to each later one
+LEADERS = 16  # per long list in each later round
 MARGIN = 0.3  # an estimate from 64 values is off by more in one of a billion pairs
 
 
@@ -109,21 +109,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, k: int = 64)
     texts = docs.select("doc_id", "text").join(lists.select("doc_id").distinct(), "doc_id")
     sets = scratch.store(shingle_sets(texts, n).dropDuplicates(["doc_id"]), "sets")
 
-    links, labels, tried, leaders = None, None, None, LEADERS
+    links, labels, tried, round_ = None, None, None, 0
     while True:
         pairs = pairs.distinct() if tried is None else pairs.distinct().join(tried, ["a", "b"], "left_anti")
-        pairs = scratch.store(pairs, f"pairs{leaders}")
+        pairs = scratch.store(pairs, f"pairs{round_}")
         tried = pairs if tried is None else tried.unionAll(pairs)
-        found = scratch.store(similar_pairs(pairs, classes, sets, k, percent), f"links{leaders}")
+        found = scratch.store(similar_pairs(pairs, classes, sets, k, percent), f"links{round_}")
         if found.isEmpty():
             break
         links = found if links is None else links.unionAll(found)
-        labels = scratch.store(component_labels(links, "a", "b").withColumnRenamed("node", "doc_id"), f"labels{leaders}")
+        labels = scratch.store(component_labels(links, "a", "b").withColumnRenamed("node", "doc_id"), f"labels{round_}")
         members = long.join(labels, "doc_id", "left").select("value", "doc_id", "central", F.coalesce("component", "doc_id").alias("component"))
-        leading = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
+        leading = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADERS * (round_ + 1)).where(F.col("rank") > LEADERS * round_)
         leading = leading.select("value", F.col("doc_id").alias("leader"), F.col("component").alias("led"))
         pairs = members.join(leading, "value").where("component <> led").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
-        leaders *= 4
+        round_ += 1
 
     whole = classes.select("print", F.col("doc_id").alias("_class"))
     if labels is not None:
