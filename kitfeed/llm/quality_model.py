@@ -19,6 +19,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +40,16 @@ def text_words(text: str) -> list[str]:
     return words + [AGAIN] * sum(map(operator.eq, words, words[1:]))
 
 
+@lru_cache(1 << 17)  # about 20 MB
+def gram_feature(gram: str) -> int:
+    return zlib.crc32(gram.encode("utf-8", "replace")) % FEATURES
+
+
 def word_features(word: str) -> list[int]:
     """Hashes of the word and of its runs of 1, 3 and 4 characters, ends marked."""
     data = f"<{word[:64]}>"
     grams = [data[i : i + n] for n in (1, 3, 4) for i in range(len(data) - n + 1)]
-    return [zlib.crc32(g.encode("utf-8", "replace")) % FEATURES for g in [f"{word} ", *grams]]
+    return [zlib.crc32(f"{word} ".encode("utf-8", "replace")) % FEATURES, *map(gram_feature, grams)]
 
 
 def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -63,14 +69,15 @@ def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
 class QualityModel:
     """``values[f]`` is what feature ``f`` adds to the logit of label 1 over label 0."""
 
-    values: np.ndarray
+    values: list[float]
     bias: float
     known: dict[str, float] = field(default_factory=dict)
 
     def word_value(self, word: str) -> float:
         value = self.known.get(word)
         if value is None:
-            value = self.known[word] = float(np.mean(self.values[word_features(word)]))
+            found = word_features(word)
+            value = self.known[word] = sum(map(self.values.__getitem__, found)) / len(found)
         return value
 
     def score(self, text: str) -> float:
@@ -95,7 +102,7 @@ def train(samples: list[tuple[np.ndarray, np.ndarray, int]], size: int = 16, ste
     table = rng.normal(0, 0.1, (FEATURES, size)).astype(np.float32)
     out = rng.normal(0, 0.1, (size, 2)).astype(np.float32)
     if len(set(labels.tolist())) < 2:
-        return QualityModel(np.zeros(FEATURES, np.float32), float(bias[1]))
+        return QualityModel([0.0] * FEATURES, float(bias[1]))
     samples = [s for s in samples if len(s[0])]
     step = 0
     while samples and step < steps:
@@ -116,7 +123,7 @@ def train(samples: list[tuple[np.ndarray, np.ndarray, int]], size: int = 16, ste
             bias -= 0.02 * now * error.sum(axis=0)
             table -= now * back
             step += 1
-    return QualityModel(table @ (out[:, 1] - out[:, 0]), float(bias[1] - bias[0]))
+    return QualityModel((table @ (out[:, 1] - out[:, 0])).tolist(), float(bias[1] - bias[0]))
 
 
 def held_out(doc_id: str) -> Column:
