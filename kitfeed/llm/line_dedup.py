@@ -104,6 +104,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     chunks = rows.select("doc_id", "text_print", "text").mapInArrow(_text_chunks, f"doc_id {kind}, text_print long, chunk int, code long")
     chunks = scratch.store(chunks, "chunks")
     repeated = chunks.groupBy("code").agg(F.min(F.struct("doc_id", "text_print", "chunk")).alias("home"), F.count("*").alias("times")).where("times > 1")
+    repeated = scratch.store(repeated, "repeated")  # a join with a stored table can split a chunk that most documents hold
     first = F.struct("doc_id", "text_print", "chunk") == F.col("home")
     suspects = chunks.join(repeated, "code").groupBy(F.col("doc_id").alias("_id"), F.col("text_print").alias("_text")).agg(
         F.collect_set(F.struct("chunk", "code", first.alias("first"))).alias("suspects"))
@@ -112,7 +113,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     texts = rows.join(suspects, _same(rows, suspects), "left").drop("_id", "_text").mapInArrow(
         _suspect_texts, f"doc_id {kind}, text_print long, chunk int, code long, first boolean, bytes string")
     texts = scratch.store(texts, "texts")
-    homes = texts.where("first").select("code", F.col("bytes").alias("kept")).dropDuplicates(["code"])
+    homes = scratch.store(texts.where("first").select("code", F.col("bytes").alias("kept")).dropDuplicates(["code"]), "homes")
     gone = texts.where("not first").join(homes, "code").where("bytes = kept").groupBy(F.col("doc_id").alias("_id"), F.col("text_print").alias("_text")).agg(
         F.collect_set("chunk").alias("gone"))
 

@@ -93,13 +93,16 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, k: int = 64)
 
     values = classes.select("doc_id", F.size("hashes").alias("kept"), F.explode("hashes").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
+    common = scratch.store(common, "common")  # a join with a stored table can split a value that most classes retain
     ranked = values.join(common, "value").groupBy("doc_id").agg(
         F.first("kept").alias("kept"), F.sum("members").alias("central"), F.sort_array(F.collect_list(F.struct("members", "value"))).alias("shared"))
     left = F.ceil(F.col("kept") / 2) - F.col("kept") + F.size("shared")  # values of one class are the rarest
     rare = ranked.where(left > 0).select("doc_id", (F.col("central") / F.col("kept")).alias("central"), F.explode(F.slice("shared", 1, left.cast("int"))).alias("v"))
     rare = scratch.store(rare.select("doc_id", "central", "v.value"), "rare")
+    scratch.drop("common")
     sizes = rare.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
-    lists = scratch.store(rare.join(sizes, "value"), "lists")
+    lists = scratch.store(rare.join(scratch.store(sizes, "sizes"), "value"), "lists")
+    scratch.drop("rare")
 
     short, long = lists.where(F.col("members") <= SHORT_LIST), lists.where(F.col("members") > SHORT_LIST)
     order = Window.partitionBy("value").orderBy(F.desc("central"), "doc_id")
