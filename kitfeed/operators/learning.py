@@ -65,8 +65,12 @@ def fit_cost_model(train: DataFrame, accuracy: int = 10_000) -> list[DataFrame]:
     return out
 
 
-def predict_cost(rows: DataFrame, model: list[DataFrame], min_rows: int = 5) -> DataFrame:
-    """rows plus predicted_cost: the median of the most specific group with enough training rows."""
+def predict_cost(rows: DataFrame, model: list[DataFrame], weight: float = 2.0) -> DataFrame:
+    """rows plus predicted_cost, from the medians of the row's groups.
+
+    Starting from the overall median, each more specific group of ``n`` training rows
+    counts ``n / (n + weight)`` and the estimate before it the rest.
+    """
     df = rows.withColumn("_category", F.coalesce("category", F.lit(""))).withColumn(
         "_family", part_family(F.col("part"))
     )
@@ -78,10 +82,10 @@ def predict_cost(rows: DataFrame, model: list[DataFrame], min_rows: int = 5) ->
             overall = table.first()
             m, n = (overall[f"m{i}"], overall[f"n{i}"]) if overall else (None, None)
             df = df.withColumn(f"m{i}", F.lit(m).cast("double")).withColumn(f"n{i}", F.lit(n).cast("long"))
-    est = None
-    for i in range(len(COST_LEVELS)):
-        ok = F.col(f"n{i}") >= min_rows if i < len(COST_LEVELS) - 1 else F.col(f"n{i}").isNotNull()
-        est = F.when(ok, F.col(f"m{i}")) if est is None else est.when(ok, F.col(f"m{i}"))
+    est = F.col(f"m{len(COST_LEVELS) - 1}")
+    for i in reversed(range(len(COST_LEVELS) - 1)):
+        n = F.coalesce(f"n{i}", F.lit(0))
+        est = (n * F.coalesce(f"m{i}", F.lit(0.0)) + weight * est) / (n + weight)
     return df.withColumn("predicted_cost", F.exp(est)).drop(
         "_category", "_family", *[f"m{i}" for i in range(len(COST_LEVELS))],
         *[f"n{i}" for i in range(len(COST_LEVELS))],

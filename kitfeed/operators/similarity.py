@@ -1,22 +1,24 @@
 """Trigram similarity join between name sets without comparing all pairs.
 
-A name's profile is the set of its 3-character substrings, lower-cased.
-For a Jaccard threshold t, two sets with similarity >= t must share a token
-among the first ``|s| - ceil(t*|s|) + 1`` tokens of each set when tokens are
-ordered the same way everywhere (the prefix filter). Ordering tokens rarest
-first keeps prefixes selective, so the candidate join on prefix tokens stays
-small; every candidate then gets its exact similarity. The result holds
-every pair at or above the threshold and nothing below it.
+A name's profile is the set of its 3-character substrings, lower-cased. Two sets with
+Jaccard similarity t or more have ``t * |s|`` tokens or more of either set in common. So
+with tokens ordered the same way everywhere, three common tokens are among the first
+``|s| - ceil(t * |s|) + 3`` of each set, and the join is on every combination of three of
+those. Rarest tokens come first. Combinations of three stay selective as names grow in
+number, where single trigrams, which are few, do not. Sets too small to need three common
+tokens are joined on single ones. Every candidate then gets its exact similarity, so the
+result holds every pair at or above the threshold and nothing below it.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+SHARED = 3  # trigrams per join key
+
+
 def trigrams(name: Column) -> Column:
     """Distinct 3-character substrings of the lower-cased name; empty below 3 characters."""
     low = F.lower(name)
@@ -35,17 +37,30 @@ def _profiles(names: DataFrame, col: str, side: str) -> DataFrame:
     )
 
 
-def _prefixes(profiles: DataFrame, df: DataFrame, threshold: float) -> DataFrame:
-    """(side, name, gram) for the prefix tokens of every profile, rarest tokens first."""
-    exploded = profiles.select("side", "name", F.explode("grams").alias("gram"))
-    ranked = exploded.join(df, "gram").groupBy("side", "name").agg(
-        F.array_sort(F.collect_list(F.struct("n", "gram"))).alias("order")
-    )
+def _keys(profiles: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
+    """(side, name, size, key): the join keys of every profile."""
+    ranked = profiles.select("side", "name", F.explode("grams").alias("gram")).join(counts, "gram").groupBy("side", "name").agg(
+        F.array_sort(F.collect_list(F.struct("n", "gram"))).alias("order"))
     size = F.size("order")
-    keep = size - F.ceil(size * F.lit(threshold) - F.lit(1e-9)).cast("int") + 1
-    return ranked.select(
-        "side", "name", size.alias("size"), F.posexplode(F.slice("order", F.lit(1), keep)).alias("pos", "t")
-    ).select("side", "name", "size", "pos", F.col("t.gram").alias("gram"))
+    spare = size - F.ceil(size * F.lit(threshold) - F.lit(1e-9)).cast("int")
+    first = ranked.select("side", "name", size.alias("size"), (spare + 1).alias("one"),
+                          F.slice("order.gram", F.lit(1), spare + SHARED).alias("p"))
+    p, n = F.col("p"), F.size("p")
+    threes = F.flatten(F.transform(p, lambda a, i: F.flatten(F.transform(
+        F.slice(p, i + 2, n), lambda b, j: F.transform(F.slice(p, i + j + 3, n), lambda c: F.xxhash64(a, b, c))))))
+    ones = F.transform(F.slice(p, F.lit(1), F.col("one")), lambda a: F.xxhash64(a))
+    small = F.col("size") * threshold <= SHARED - 1 + 1e-9
+    return first.select("side", "name", "size", F.explode(F.when(small, F.concat(ones, threes)).otherwise(threes)).alias("key"))
+
+
+def candidate_pairs(profiles: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): names of the left and right side that share a key and whose sizes allow the threshold."""
+    counts = profiles.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
+    keys = _keys(profiles, counts, threshold)
+    left = keys.where("side = 'l'").select(F.col("name").alias("a"), F.col("size").alias("sa"), "key")
+    right = keys.where("side = 'r'").select(F.col("name").alias("b"), F.col("size").alias("sb"), "key")
+    fits = (F.col("sb") >= F.col("sa") * threshold - 1e-9) & (F.col("sa") >= F.col("sb") * threshold - 1e-9)
+    return left.join(right, "key").where(fits).select("a", "b").distinct()
 
 
 def similar_names(left: DataFrame, left_col: str, right: DataFrame, right_col: str,
@@ -53,35 +68,11 @@ def similar_names(left: DataFrame, left_col: str, right: DataFrame, right_col: s
     """(left_col, right_col, similarity): all pairs of distinct names with trigram Jaccard >= threshold."""
     lp = _profiles(left, left_col, "l")
     rp = _profiles(right, right_col, "r")
-    both = lp.unionByName(rp)
-    df = both.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
-    pre = _prefixes(both, df, threshold)
-    lpre = pre.where(F.col("side") == "l").select(
-        F.col("name").alias("a"), F.col("size").alias("sa"), F.col("pos").alias("pa"), "gram")
-    rpre = pre.where(F.col("side") == "r").select(
-        F.col("name").alias("b"), F.col("size").alias("sb"), F.col("pos").alias("pb"), "gram")
-    # Filters applied to each shared prefix token inside the join. Length:
-    # sets whose sizes differ by more than the threshold allows never reach
-    # it. Position: a pair needs an overlap of at least
-    # ceil(t / (1 + t) * (|a| + |b|)); at its first shared token (positions
-    # pa, pb in the common order) at most 1 + min(|a| - pa, |b| - pb) - 1
-    # tokens can still be shared, so a pair kept by no token cannot qualify.
-    sa, sb, pa, pb = F.col("sa"), F.col("sb"), F.col("pa"), F.col("pb")
-    fits = (sb >= sa * threshold - 1e-9) & (sa >= sb * threshold - 1e-9)
-    need = F.ceil((sa + sb) * F.lit(threshold / (1 + threshold)) - F.lit(1e-9))
-    room = F.lit(1) + F.least(sa - pa - 1, sb - pb - 1)
-    cands = lpre.join(rpre, ["gram"]).where(fits & (room >= need)).select("a", "b").distinct()
+    pairs = candidate_pairs(lp.unionByName(rp), threshold)
     la = lp.select(F.col("name").alias("a"), F.col("grams").alias("ga"))
     rb = rp.select(F.col("name").alias("b"), F.col("grams").alias("gb"))
-    pairs = cands.join(la, "a").join(rb, "b")
-    na, nb = F.size("ga"), F.size("gb")
-    pairs = pairs.where((nb >= na * threshold - 1e-9) & (na >= nb * threshold - 1e-9))
     inter = F.size(F.array_intersect("ga", "gb"))
-    sim = inter / (na + nb - inter)
-    return pairs.select(
+    sim = inter / (F.size("ga") + F.size("gb") - inter)
+    return pairs.join(la, "a").join(rb, "b").select(
         F.col("a").alias(left_col), F.col("b").alias(right_col), sim.cast("double").alias("similarity")
     ).where(F.col("similarity") >= threshold - 1e-12)
-
-
-def prefix_length(size: int, threshold: float) -> int:
-    return size - math.ceil(size * threshold - 1e-9) + 1

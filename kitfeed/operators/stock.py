@@ -116,12 +116,17 @@ def product_stock(products: DataFrame, active: DataFrame, rules: Rules = Rules()
     )
 
 
-def stock_totals_per_part(active: DataFrame) -> DataFrame:
-    """Per class of item names (ignoring case and accents): records, locations and min/max/sum quantity."""
-    per = active.groupBy("item", "location").agg(
+def location_totals(active: DataFrame) -> DataFrame:
+    """(item, location, n, mn, mx, sm): records and quantities per exact item name and location."""
+    return active.groupBy("item", "location").agg(
         F.count("*").alias("n"), F.min("qty").alias("mn"), F.max("qty").alias("mx"),
         F.sum("qty").alias("sm"),
     )
+
+
+def combined_totals(per: DataFrame) -> DataFrame:
+    """Per class of item names (ignoring case and accents), from the totals per name and location:
+    records, locations and min/max/sum quantity."""
     return per.groupBy(ci("item").alias("key")).agg(
         F.min("item").alias("name"),
         F.sum("n").alias("stock_rows"),
@@ -130,6 +135,11 @@ def stock_totals_per_part(active: DataFrame) -> DataFrame:
     ).select("name", "stock_rows", "locations", "min_qty", "max_qty", "sum_qty")
 
 
+def stock_totals_per_part(active: DataFrame) -> DataFrame:
+    """Per class of item names: records, locations and min/max/sum quantity of active records."""
+    return combined_totals(location_totals(active))
+
+
 def class_representatives(df: DataFrame, col: str, rep: str = "_rep") -> DataFrame:
     """(col, rep): each distinct non-null spelling with the smallest spelling of its class.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kitfeed.operators.state import RECORD_KEY, STATE_COLUMNS, VERSION_ORDER, version_struct
+from kitfeed.operators.stock import active_inventory, combined_totals, location_totals
 from kitfeed.plans.feed import FeedInputs, FeedPlan
 from kitfeed.plans.jobs import feed_delta_between
 from kitfeed.sources.tables import FEED, STOCK_LEVELS, Sources, as_sources
@@ -25,10 +26,9 @@ from kitfeed.streaming.tables import BatchLog, BatchVersions, KeyedTable
 
 S, D, L, TS = T.StringType(), T.DoubleType(), T.LongType(), T.TimestampType()
 
-STOCK_TOTALS = T.StructType([
-    T.StructField("name", S), T.StructField("stock_rows", L), T.StructField("active_rows", L),
-    T.StructField("active_qty", D), T.StructField("min_qty", D), T.StructField("max_qty", D),
-    T.StructField("last_fetched_at", TS),
+LOCATION_TOTALS = T.StructType([
+    T.StructField("item", S), T.StructField("location", S), T.StructField("n", L),
+    T.StructField("mn", D), T.StructField("mx", D), T.StructField("sm", D),
 ])
 HOURLY_PARTS = T.StructType([
     T.StructField("location_id", S), T.StructField("hour_start", TS), T.StructField("name", S),
@@ -72,17 +72,6 @@ def stock_state_updates(stream: DataFrame) -> DataFrame:
     ])
 
 
-def stock_totals_updates(stream: DataFrame) -> DataFrame:
-    """Running per-name statistics: records, active records and the active quantity figures."""
-    active = F.col("is_active") > 0
-    q = F.when(active, F.coalesce("quantity_available", F.lit(0.0)))
-    return stream.groupBy("name").agg(
-        F.count("*").alias("stock_rows"), F.count(F.when(active, 1)).alias("active_rows"),
-        F.sum(q).alias("active_qty"), F.min(q).alias("min_qty"), F.max(q).alias("max_qty"),
-        F.max("fetched_at").alias("last_fetched_at"),
-    )
-
-
 def utc_hour(ts: str):
     """Start of the UTC hour of a timestamp, independent of the session time zone."""
     hour = 3_600_000_000
@@ -136,10 +125,11 @@ class StockStreamJob:
         return table.read()
 
     def run_stock_totals(self) -> DataFrame:
-        table = KeyedTable(self.spark, f"{self.target}/stock_totals", ["name"], STOCK_TOTALS)
-        _run(stock_totals_updates(self._stream()), f"{self.checkpoint}/stock_totals",
+        """Totals of active records per item, kept per exact name and location and combined on read."""
+        table = KeyedTable(self.spark, f"{self.target}/location_totals", ["item", "location"], LOCATION_TOTALS)
+        _run(location_totals(active_inventory(self._stream())), f"{self.checkpoint}/stock_totals",
              lambda df, _: table.upsert(df), "stock_totals")
-        return table.read()
+        return combined_totals(table.read())
 
     def run_hourly_activity(self) -> DataFrame:
         table = KeyedTable(self.spark, f"{self.target}/hourly_parts",

@@ -10,12 +10,3 @@ select location_id, date_trunc('hour', last_modified) as hour_start, count(*) as
 from stock_levels where last_modified is not null
 group by 1, 2
 """
-
-STREAM_STOCK_TOTALS = """
-select name, count(*) as stock_rows, count(*) filter (where is_active > 0) as active_rows,
-       sum(coalesce(quantity_available, 0.0)) filter (where is_active > 0) as active_qty,
-       min(coalesce(quantity_available, 0.0)) filter (where is_active > 0) as min_qty,
-       max(coalesce(quantity_available, 0.0)) filter (where is_active > 0) as max_qty,
-       max(fetched_at) as last_fetched_at
-from stock_levels group by name
-"""

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from kitfeed.operators import learning as ML
 from kitfeed.operators.reports import active_raw
+from kitfeed.operators.similarity import similar_names
 from kitfeed.plans import jobs as J
 from kitfeed.sources.tables import PRODUCT_DETAILS, STOCK_LEVELS, Sources
 
@@ -41,14 +44,24 @@ def test_similar_part_names_equals_brute_force(spark, sf0001):
 def test_similarity_join_small(spark):
     a = spark.createDataFrame([("MNT-000123",), ("ab",), ("SHOCK-ABSORBER-1",)], "name string")
     b = spark.createDataFrame([("MNT-000123 ",), ("MNT-000124",), ("shock-absorber-1",), ("zz",)], "part string")
-    from kitfeed.operators.similarity import similar_names
-
     got = {(r.name, r.part) for r in similar_names(a, "name", b, "part", 0.8).collect()}
     assert ("SHOCK-ABSORBER-1", "shock-absorber-1") in got
     assert ("MNT-000123", "MNT-000123 ") in got
     assert all(n != "ab" for n, _ in got)
 
 
+@pytest.mark.parametrize("threshold", [0.4, 0.6, 0.8, 1.0])
+def test_similarity_join_finds_every_pair_of_short_and_long_names(spark, threshold):
+    rng = random.Random(5)
+    names = sorted({"".join(rng.choices("ab1", k=rng.randint(2, 14))) for _ in range(150)})
+    left, right = names[::2], names[1::2] + names[:20]
+    got = similar_names(spark.createDataFrame([(n,) for n in left], "l string"), "l",
+                        spark.createDataFrame([(n,) for n in right], "r string"), "r", threshold)
+    want = {(a, b) for a in left for b in set(right)
+            if _grams(a) and _grams(b) and len(_grams(a) & _grams(b)) / len(_grams(a) | _grams(b)) >= threshold}
+    assert sorted((r.l, r.r) for r in got.collect()) == sorted(want)
+
+
 def test_impute_cost_beats_median_on_held_out_rows(spark, sf001):
     products = Sources(sf001).read(spark, "product_details")
     train = ML.cost_training_rows(products).withColumn("_u", F.rand(42))
