@@ -18,7 +18,6 @@ from kitfeed.llm.queries import table, tokenizer_file
 from kitfeed.sources.scratch import Scratch
 
 LEAST_SCORE = 0.3
-LEAST_LEFT = 0.2  # of a document's characters, once repeated lines are gone
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,9 +27,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without runs of lines seen before; those of which little is left go."""
-    left = remove_repeated_chunks(docs.withColumn("_before", F.length("text")))
-    some = (F.col("n_removed_lines") == 0) | (F.length("text") >= LEAST_LEFT * F.col("_before"))
+    """Documents without runs of lines seen before; those of which nothing is left go."""
+    left = remove_repeated_chunks(docs)
+    some = (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"(?U)\S")
     return left.where(some).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
