@@ -30,6 +30,8 @@ from kitfeed.llm.words import pieces
 
 FEATURES = 1 << 15
 KEPT_WORDS = 500_000  # words whose value a worker remembers, about 60 MB
+SHORT_WORD = 64  # characters; longer ones, as in scripts without spaces, hardly come again and are not remembered
+PIECE = 1 << 16  # characters of a word whose features are in memory at a time
 
 
 AGAIN = " again"  # holds a space, so no text has it as a word
@@ -45,11 +47,14 @@ def gram_feature(gram: str) -> int:
     return zlib.crc32(gram.encode("utf-8", "replace")) % FEATURES
 
 
-def word_features(word: str) -> list[int]:
-    """Hashes of the word and of its runs of 1, 3 and 4 characters, ends marked."""
-    data = f"<{word[:64]}>"
-    grams = [data[i : i + n] for n in (1, 3, 4) for i in range(len(data) - n + 1)]
-    return [zlib.crc32(f"{word} ".encode("utf-8", "replace")) % FEATURES, *map(gram_feature, grams)]
+def word_features(word: str) -> Iterator[list[int]]:
+    """Hashes of the word and of all its runs of 1, 3 and 4 characters, ends marked, in lists of bounded length."""
+    data = f"<{word}>"
+    found = [zlib.crc32(f"{word} ".encode("utf-8", "replace")) % FEATURES]
+    for at in range(0, len(data), PIECE):
+        grams = [data[i : i + n] for n in (1, 3, 4) for i in range(at, min(at + PIECE, len(data) - n + 1))]
+        yield [*found, *map(gram_feature, grams)]
+        found = []
 
 
 def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -57,9 +62,12 @@ def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     words = Counter(text_words(text))
     ids, weights, total = [], [], sum(words.values())
     for word, n in words.items():
-        found = word_features(word)
+        found = Counter()
+        for features in word_features(word):
+            found.update(features)
+        share = n / total / found.total()
         ids += found
-        weights += [n / total / len(found)] * len(found)
+        weights += [share * times for times in found.values()]
     summed = np.bincount(np.array(ids, np.int64), weights, FEATURES) if ids else np.zeros(FEATURES)
     there = np.flatnonzero(summed)
     return there.astype(np.int32), summed[there].astype(np.float32)
@@ -76,8 +84,13 @@ class QualityModel:
     def word_value(self, word: str) -> float:
         value = self.known.get(word)
         if value is None:
-            found = word_features(word)
-            value = self.known[word] = sum(map(self.values.__getitem__, found)) / len(found)
+            total = size = 0
+            for features in word_features(word):
+                total += sum(map(self.values.__getitem__, features))
+                size += len(features)
+            value = total / size
+            if len(word) <= SHORT_WORD:
+                self.known[word] = value
         return value
 
     def score(self, text: str) -> float:
