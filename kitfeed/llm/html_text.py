@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 from kitfeed.llm.words import pieces
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("script style template head title noscript iframe object svg math canvas audio video datalist select textarea".split())
+UNSEEN = set("script style template head title noscript iframe object canvas audio video datalist".split())
+UNSEEN |= set("defs desc metadata symbol annotation annotation-xml".split())  # in drawings and formulas
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
+OWN_LINE = {"option", "text"}  # entries of a choice and labels of a drawing
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCK = APART | set("html body div section article aside header footer nav main address li dt dd tr caption form fieldset details summary figcaption".split())
 CELLS = {"td", "th"}
 ROWS = {"thead", "tbody", "tfoot"}
 #: A start tag of the key closes the open elements named, up to the nearest of the second set.
 CLOSES = {
-    "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "option": ({"option"}, {"select", "datalist"}), "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": (CELLS, {"table"}), "th": (CELLS, {"table"}), "tr": ({"tr"}, {"table"}),
     **{g: ({"caption"} | ROWS, {"table"}) for g in ROWS},
 }
@@ -55,7 +58,14 @@ class Layout(HTMLParser):
         """End the line before or after a block; \\0 stands for a blank line."""
         self.add("\0" if tag in APART and not (tag in ("ul", "ol") and len(self.lists) > 1) else "\n")
 
+    def end_head(self) -> None:
+        """Pages may leave out </head>: the first thing that can't stand in it ends it."""
+        if self.open and self.open[-1][0] == "head":
+            self.shut({"head"}, set())
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCK and self.inside.get("p"):
             self.shut({"p"}, {"td", "th", "table"})
         if tag in CLOSES:
@@ -67,6 +77,8 @@ class Layout(HTMLParser):
             self.lists.append(0 if tag == "ol" else None)
         if tag in BLOCK:
             self.line(tag)
+        elif tag in OWN_LINE:
+            self.add("\n")
         values = dict(attrs)
         if tag in VOID:
             return
@@ -117,11 +129,15 @@ class Layout(HTMLParser):
                 self.add("\n" + "  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip().replace(" ", "\1"))
         if tag in BLOCK:
             self.line(tag)
+        elif tag in OWN_LINE:
+            self.add("\n")
         if tag in ("ul", "ol"):
             self.lists.pop()
         self.hidden -= hidden
 
     def handle_data(self, data: str) -> None:
+        if SPACES.sub("", data):
+            self.end_head()
         if not self.hidden:
             data = data.replace("\0", "").replace("\1", "")
             self.add(data.replace(" ", "\1").replace("\t", "\1" * 4) if self.inside.get("pre") else SPACES.sub(" ", data))
