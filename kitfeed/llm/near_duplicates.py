@@ -16,6 +16,9 @@ and the classes are linked:
 4. Confirmed links make components. While a round has found links, long lists that
    still hold several components try their next central classes on the members of
    other components. Each round's pairs grow in proportion to the lists.
+5. Then every long list that still holds several components is compared whole: it is
+   dealt into blocks, and each two blocks are compared at once, so no pair of a list is
+   left out. Only pairs of different components whose sketches are alike become rows.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ from kitfeed.sources.scratch import Scratch
 
 SHORT_LIST = 32
 LEADERS = 16  # per long list in each later round
+BLOCK = 1024  # members of a long list that are compared at once with as many others
+COLUMNS = 4096  # values that a comparison of two blocks takes at a time, 16 MB a side
 MARGIN = 0.3  # an estimate from 64 values is off by more in one of a billion pairs
 
 
@@ -73,8 +78,63 @@ def similar_pairs(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, k: int
     union = F.slice(F.sort_array(F.array_union("x", "y")), 1, k)
     shared = F.size(F.array_intersect(union, F.array_intersect("x", "y")))
     near = _with_hashes(pairs, sketches).where(shared >= (percent / 100 - MARGIN) * F.size(union)).select("a", "b")
+    return confirmed_pairs(near, sets, percent)
+
+
+def confirmed_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of (a, b) rows, those whose full sets have ``percent`` of their union in common."""
     common = F.size(F.array_intersect("x", "y"))
-    return _with_hashes(near, sets).where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+    return _with_hashes(pairs, sets).where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+
+
+def common_values(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each sketch of ``left`` has in common with each of ``right``."""
+    values = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    common = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(values), COLUMNS):
+        some = values[at : at + COLUMNS]
+        sides = []
+        for sketches in (left, right):
+            flat, row = np.concatenate(sketches), np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
+            place = np.minimum(np.searchsorted(some, flat), len(some) - 1)
+            there = some[place] == flat
+            sides.append(np.zeros((len(sketches), len(some)), np.float32))
+            sides[-1][row[there], place[there]] = 1
+        common += sides[0] @ sides[1].T
+    return common
+
+
+def unlinked_pairs(members: DataFrame, sketches: DataFrame, k: int, percent: int) -> DataFrame:
+    """(a, b) rows for all members of a list that are in different components and have sketches alike.
+
+    ``members`` has (value, doc_id, component) rows, a list for each value.
+    """
+    mixed = members.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high"))
+    dealt = members.join(mixed.where("low < high"), "value").withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("value", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id", "component")
+    kind = members.schema["doc_id"].dataType.simpleString()
+
+    def alike(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        ids, block = group.column("doc_id"), group.column("block").to_numpy()
+        component = group.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+        hashes = [h.values.to_numpy() for h in group.column("hashes")]
+        sizes = np.array([len(h) for h in hashes])
+        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        if group.column("i")[0] != group.column("j")[0] and block.min() == block.max():
+            left = left[:0]
+        a = b = left[:0]
+        if len(left) and (component != component[0]).any():
+            common = common_values([hashes[i] for i in left], [hashes[i] for i in right])
+            union = np.minimum(k, sizes[left][:, None] + sizes[right] - common)
+            near = (common >= (percent / 100 - MARGIN) * union) & (component[left][:, None] != component[right])
+            x, y = np.nonzero(near)
+            a, b = left[x], right[y]
+        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
+
+    found = dealt.join(sketches.select("doc_id", "hashes"), "doc_id").groupBy("value", "i", "j").applyInArrow(alike, f"a {kind}, b {kind}")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, k: int = 64) -> DataFrame:
@@ -128,6 +188,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, k: int = 64)
         pairs = members.join(leading, "value").where("component <> led").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
         round_ += 1
 
+    members = long.select("value", "doc_id", F.col("doc_id").alias("component"))
+    if labels is not None:
+        members = long.join(labels, "doc_id", "left").select("value", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    rest = scratch.store(unlinked_pairs(members, classes, k, percent).join(tried, ["a", "b"], "left_anti"), "rest")
+    found = scratch.store(confirmed_pairs(rest, sets, percent), "last_links")
+    if not found.isEmpty():
+        labels = component_labels(found if links is None else links.unionAll(found), "a", "b").withColumnRenamed("node", "doc_id")
+
     whole = classes.select("print", F.col("doc_id").alias("_class"))
     if labels is not None:
         whole = classes.select("print", "doc_id").join(labels, "doc_id", "left").select("print", F.coalesce("component", "doc_id").alias("_class"))
