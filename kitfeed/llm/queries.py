@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from kitfeed.llm import decontamination as DC
 from kitfeed.llm import host_rules as HR
 from kitfeed.llm import html_text as HT
+from kitfeed.llm import language_model as LM
 from kitfeed.llm import line_dedup as LD
 from kitfeed.llm import near_duplicates as ND
 from kitfeed.llm import packing as PK
 from kitfeed.llm import passages as PS
+from kitfeed.llm import periodic_runs as PR
 from kitfeed.llm import quality_model as QM
+from kitfeed.llm import ranked_search as RS
 from kitfeed.llm import secret_scan as SC
 from kitfeed.llm import token_shards as TS
 from kitfeed.sources.scratch import Scratch
@@ -97,3 +100,29 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids in training order, in shards of fixed-size records."""
     return TS.token_shards(table(spark, folder, "documents"), tokenizer_file())
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for the text of every benchmark item."""
+    return RS.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, its longest run, and digests of all runs and of the text without repeats."""
+    found = PR.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    found = found.withColumn("_best", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_best.col2")).alias("start"), F.col("_best.length").alias("length"),
+        (-F.col("_best.col3")).alias("period"), "runs", "text")
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select(
+        "doc_id", "n_runs", "start", "length", "period", F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")).cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = LM.predict_languages(docs, LM.fit_languages(docs))
+    return found.select("doc_id", LM.held_out("doc_id").alias("held_out"), "lang_pred", "score")

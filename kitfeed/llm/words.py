@@ -43,8 +43,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Word hashes of each text; a null text has no words. ``lower`` folds A-Z only."""
+def hash_words(texts: pa.Array, lower: bool = False, word_byte: np.ndarray = WORD_BYTE) -> Words:
+    """Word hashes of each text; a null text has no words. ``lower`` folds A-Z only.
+
+    ``word_byte`` says which of the 256 byte values belong to words.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
@@ -52,7 +55,7 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     bounds = offsets - offsets[0]
     if lower:
         raw = LOWER[raw]
-    inside = WORD_BYTE[raw]
+    inside = word_byte[raw]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     cuts = bounds[:-1][bounds[:-1] < len(raw)]
