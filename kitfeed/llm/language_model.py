@@ -109,10 +109,12 @@ def fit_languages(docs: DataFrame, texts: int = 4000, per_text: int = 4) -> Lang
     left out. Without any label, the model knows no language.
     """
     marked = docs.select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")).where("_id is not null and _lang is not null and text is not null")
-    marked = marked.where(~held_out("_id"))
-    share = max(1, texts // max(1, marked.agg(F.count_distinct("_lang")).first()[0]))
-    order = Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")
-    picked = marked.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= share).select("_id", "_lang").distinct()
+    marked = marked.where(~held_out("_id")).withColumn("_hash", F.xxhash64("_id"))
+    sizes = marked.groupBy("_lang").agg(F.count("*").alias("_rows"))
+    share = max(1, texts // max(1, sizes.count()))
+    low = marked.join(sizes, "_lang").where(F.pmod("_hash", F.lit(1 << 32)) <= (1 << 32) * (2.0 * share + 20) / F.col("_rows"))  # some twice as many as needed
+    order = Window.partitionBy("_lang").orderBy(F.pmod("_hash", F.lit(1 << 32)), "_id")
+    picked = low.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= share).select("_id", "_lang").distinct()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -32,7 +32,9 @@ from kitfeed.sources.scratch import Scratch
 
 TERM_BYTE = np.zeros(256, bool)
 TERM_BYTE[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+PART = 4 << 20  # bytes of text that a task turns into blocks at a time
 BLOCK = 1024  # texts
+AT_ONCE = 64  # texts whose bits are unpacked in memory
 BITS_PER_KEY, PROBES = 12, 4  # one of 150 absent terms passes for present
 LEVELS = (2, 4, 8)
 QUERIES = 500  # that one pass over the index answers
@@ -56,12 +58,37 @@ def slots(terms: np.ndarray, level: int, bits: int) -> np.ndarray:
 
 
 def signature_slices(text: np.ndarray, term: np.ndarray, count: np.ndarray, texts: int, bits: int) -> np.ndarray:
-    """The bitmaps of a block: one row per bit, one column per eight texts."""
-    marks = np.zeros((bits, texts), bool)
-    for level in (1, *LEVELS):
-        there = count >= level
-        marks[slots(term[there], level, bits), text[there][:, None]] = True
-    return np.packbits(marks, axis=1)
+    """The bitmaps of a block: one row per bit, one column per eight texts. The rows are sorted by text."""
+    slices = np.empty((bits, -(-texts // 8)), np.uint8)
+    for at in range(0, texts, AT_ONCE):
+        rows = slice(*np.searchsorted(text, [at, at + AT_ONCE]))
+        marks = np.zeros((bits, min(AT_ONCE, texts - at)), bool)
+        for level in (1, *LEVELS):
+            there = count[rows] >= level
+            marks[slots(term[rows][there], level, bits), text[rows][there][:, None] - at] = True
+        slices[:, at // 8 : (at + AT_ONCE) // 8] = np.packbits(marks, axis=1)
+    return slices
+
+
+def index_blocks(ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The blocks of some texts, each of texts of like size; see ``build_index``."""
+    text, term, count, sizes = text_terms(texts)
+    distinct = np.bincount(text, minlength=len(sizes))
+    ends = np.cumsum(distinct)
+    keys = distinct + sum(np.bincount(text[count >= level], minlength=len(sizes)) for level in LEVELS)
+    order = np.argsort(keys, kind="stable")
+    order = order[keys[order] > 0]
+    like = np.log2(keys[order]).astype(np.int64) // 2
+    for group in np.split(order, np.flatnonzero(np.diff(like)) + 1):
+        for at in range(0, len(group), BLOCK):
+            some = np.sort(group[at : at + BLOCK])
+            rows = np.concatenate([np.arange(ends[i] - distinct[i], ends[i]) for i in some])
+            bits = int(keys[some].max()) * BITS_PER_KEY
+            slices = signature_slices(np.repeat(np.arange(len(some)), distinct[some]), term[rows], count[rows], len(some), bits)
+            row = {"texts": len(some), "terms": int(sizes[some].sum()), "bits": bits, "slices": slices.tobytes(),
+                   "sizes": sizes[some].tobytes(), "ends": np.cumsum(distinct[some]).tobytes(),
+                   "term": term[rows].tobytes(), "count": count[rows].astype("<u4").tobytes()}
+            yield pa.RecordBatch.from_arrays([pa.array([ids.take(pa.array(some)).to_pylist()], pa.list_(ids.type)), *(pa.array([v]) for v in row.values())], ["ids", *row])
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -75,31 +102,8 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, held, before = batch.column("doc_id"), [], 0
-            for part in pieces(batch, "text"):
-                text, term, count, sizes = text_terms(part.column("text"))
-                held.append((text + before, term, count, sizes))
-                before += len(sizes)
-            if not held:
-                continue
-            text, term, count, sizes = map(np.concatenate, zip(*held))
-            distinct = np.bincount(text, minlength=before)
-            ends = np.cumsum(distinct)
-            keys = distinct + sum(np.bincount(text[count >= level], minlength=before) for level in LEVELS)
-            order = np.argsort(keys, kind="stable")
-            order = order[keys[order] > 0]
-            like = np.log2(keys[order]).astype(np.int64) // 2
-            starts = np.flatnonzero(np.append(True, like[1:] != like[:-1])) if len(order) else []
-            for a, b in zip(starts, [*starts[1:], len(order)]):
-                for at in range(a, b, BLOCK):
-                    some = np.sort(order[at : min(at + BLOCK, b)])
-                    rows = np.concatenate([np.arange(ends[i] - distinct[i], ends[i]) for i in some])
-                    bits = int(keys[some].max()) * BITS_PER_KEY
-                    slices = signature_slices(np.repeat(np.arange(len(some)), distinct[some]), term[rows], count[rows], len(some), bits)
-                    row = {"texts": len(some), "terms": int(sizes[some].sum()), "bits": bits, "slices": slices.tobytes(),
-                           "sizes": sizes[some].tobytes(), "ends": np.cumsum(distinct[some]).tobytes(),
-                           "term": term[rows].tobytes(), "count": count[rows].astype("<u4").tobytes()}
-                    yield pa.RecordBatch.from_arrays([pa.array([ids.take(pa.array(some)).to_pylist()], pa.list_(ids.type)), *(pa.array([v]) for v in row.values())], ["ids", *row])
+            for part in pieces(batch, "text", PART):
+                yield from index_blocks(part.column("doc_id"), part.column("text"))
 
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(blocks, f"ids array<{kind}>, texts long, terms long, bits long, slices binary, sizes binary, ends binary, term binary, count binary")
