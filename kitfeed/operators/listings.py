@@ -123,7 +123,7 @@ def best_per_key(sellable: DataFrame, rules: Rules = Rules(), classes: DataFrame
 
 def pick_per_listing(eligible: DataFrame, sellable: DataFrame, rules: Rules = Rules(),
                      classes: DataFrame | None = None) -> DataFrame:
-    """One row per listing id (null ids as one): listing_id, listing_key, part, qty.
+    """One row per listing id (null ids as one): listing_id, listing_key, part, qty, origin.
 
     Over all eligible rows of an id and their candidates, the pick is the
     catalogue row before a kit before no match, then the smallest qty, then
@@ -157,6 +157,7 @@ def pick_per_listing(eligible: DataFrame, sellable: DataFrame, rules: Rules = Ru
     return picked.select(
         "listing_id", F.col("p.listing_key").alias("listing_key"),
         F.col("p.part").alias("part"), F.col("p.qty").alias("qty"),
+        F.array(*map(F.lit, ORIGINS))[F.col("p.rank")].alias("origin"),
     )
 
 

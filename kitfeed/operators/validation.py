@@ -110,6 +110,6 @@ def check_kit_boms(boms: DataFrame, products: DataFrame) -> DataFrame:
         "unknown_component": _any([_filled(c) & ~F.col(f"_known_{c}") for c, _ in slots]),
         "missing_need": _any([_filled(c) & (F.col(n).isNull() | (F.col(n) <= 0)) for c, n in slots]),
         "orphan_need": _any([~_filled(c) & (F.col(n) > 0) for c, n in slots]),
-        "self_backup": _any([_filled(b) & (ci(b) == ci(c)) for _, c, _, b, _ in SLOTS if b]),
+        "self_backup": _any([ci(b) == ci(c) for _, c, _, b, _ in SLOTS if b]),
         "null_cost": F.col("kit_cost").isNull(),
     }, boms.columns)

@@ -18,6 +18,7 @@ from kitfeed.operators import assemblies as A
 from kitfeed.operators import listings as L
 from kitfeed.operators import stock as S
 from kitfeed.operators.graph import ensure_checkpoint_dir
+from kitfeed.operators.reasons import quantity_reasons
 from kitfeed.operators.rules import Rules
 from kitfeed.sources.tables import Sources, as_sources
 
@@ -159,9 +160,23 @@ class FeedPlan:
         return L.single_unit_listings(self.inputs.listings, self.rules)
 
     @cached_property
-    def listing_stock(self) -> DataFrame:
+    def picks(self) -> DataFrame:
+        """The listing stock table with the origin of each picked row."""
         return L.pick_per_listing(self.eligible, self.sellable, self.rules, self.classes)
 
+    @cached_property
+    def listing_stock(self) -> DataFrame:
+        return self.picks.drop("origin")
+
+    @cached_property
+    def quantity_reasons(self) -> DataFrame:
+        """The reason for the quantity of every sellable part and kit."""
+        parts = self.catalogue.select("part", "qty", F.trim("part").alias("name")).distinct()
+        known = S.match_names(parts, "name", self.active, "item").select("name", F.lit(True).alias("has_record")).distinct()
+        parts = parts.join(known, "name", "left").withColumn("has_record", F.coalesce("has_record", F.lit(False)))
+        limits = A.limiting_component(self.assembly_component_stock, self.rules)
+        return quantity_reasons(parts, limits, self.rules)
+
     @cached_property
     def feed(self) -> DataFrame:
         return L.channel_feed(self.listing_stock)

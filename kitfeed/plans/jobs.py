@@ -7,7 +7,6 @@ they published, read back; the others return a lazy DataFrame.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,7 @@ from kitfeed.operators import validation as V
 from kitfeed.operators.rules import Rules
 from kitfeed.plans.feed import FeedInputs, FeedPlan
 from kitfeed.plans.storage import storage_faithful_feed
-from kitfeed.plans.publish import merge_into_snapshot, output_root, publish_snapshot, read_snapshot
+from kitfeed.plans.publish import merge_into_snapshot, new_run_folder, output_root, publish_snapshot, read_snapshot
 from kitfeed.sources import exports as EX
 from kitfeed.sources.scratch import Scratch
 from kitfeed.sources.tables import FEED, LISTING_STOCK, STOCK_LEVELS, Sources, as_sources, read_table
@@ -374,9 +373,22 @@ def channel_feed_full_destock(spark: SparkSession, source_dir: str) -> DataFrame
     return _plan(spark, src, rules=rules).feed
 
 
-def stock_export_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed rows of the stock CSV exports; malformed lines go to the quarantine."""
-    return EX.stock_export_ingest(as_sources(source_dir).read(spark, "stock_export_lines")).rows
+def _ingested(spark: SparkSession, parsed: EX.Parsed, columns, name: str, target: str | None) -> DataFrame:
+    """Publish parsed rows and quarantined lines as the tables ``rows`` and ``quarantine``; the rows read back."""
+    target = (target or new_run_folder(spark, name)).rstrip("/")
+    publish_snapshot(parsed.quarantine, f"{target}/quarantine", EX.QUARANTINE)
+    publish_snapshot(parsed.rows, f"{target}/rows", EX.row_schema(columns))
+    return read_snapshot(spark, f"{target}/rows", EX.row_schema(columns))
+
+
+def stock_export_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Typed rows of the stock CSV exports.
+
+    They are published as the table ``rows`` under ``target``, and malformed lines with a
+    reason as ``quarantine``.
+    """
+    parsed = EX.stock_export_ingest(as_sources(source_dir).read(spark, "stock_export_lines"))
+    return _ingested(spark, parsed, EX.STOCK_EXPORT_COLUMNS, "stock_export_ingest", target)
 
 
 def stock_export_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -384,9 +396,10 @@ def stock_export_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return EX.stock_export_ingest(as_sources(source_dir).read(spark, "stock_export_lines")).quarantine
 
 
-def bom_export_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed kit BOM rows of the BOM CSV exports; malformed lines go to the quarantine."""
-    return EX.bom_export_ingest(as_sources(source_dir).read(spark, "bom_export_lines")).rows
+def bom_export_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Typed kit BOM rows of the BOM CSV exports, published like ``stock_export_ingest``."""
+    parsed = EX.bom_export_ingest(as_sources(source_dir).read(spark, "bom_export_lines"))
+    return _ingested(spark, parsed, EX.BOM_EXPORT_COLUMNS, "bom_export_ingest", target)
 
 
 def bom_export_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -440,16 +453,12 @@ def feed_delta(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOF
     return feed_delta_between(old.feed, new.feed)
 
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
-
-
 def merge_feed_table(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF,
                      target: str | None = None) -> DataFrame:
     """Upsert the feed at the cutoff and then the feed on all stock into a feed table keyed by listing id."""
     src = as_sources(source_dir)
     rules = Rules.from_table(src.read(spark, "feed_rules"))
-    target = target or _run_folder(spark, "merge_feed_table")
+    target = target or new_run_folder(spark, "merge_feed_table")
     new = _plan(spark, src, rules=rules)
     old = _plan(spark, src, rules=rules, active=S.active_inventory(_before(_stock(spark, src), cutoff)),
                 classes=new.classes)
@@ -470,7 +479,7 @@ def merge_stock_state(spark: SparkSession, source_dir: str, cutoff: str = DEFAUL
                       target: str | None = None) -> DataFrame:
     """Merge the stock dump before the cutoff and then the rest into a record-keyed state table."""
     stock = _stock(spark, source_dir)
-    target = target or _run_folder(spark, "stock_state")
+    target = target or new_run_folder(spark, "stock_state")
     for part in (_before(stock, cutoff), stock.where(~(F.col("fetched_at") < F.lit(cutoff).cast("timestamp")))):
         current = read_snapshot(spark, target, STOCK_LEVELS)
         publish_snapshot(ST.merge_versions(current, part), target, STOCK_LEVELS)
@@ -518,7 +527,7 @@ def sample_listings_per_line(spark: SparkSession, source_dir: str, seed: int = 4
 def _quarantined(spark: SparkSession, checked: DataFrame, name: str, condition: str, target: str | None) -> DataFrame:
     """Publish the rows for which the condition holds as quarantine and the others as clean; the checked rows."""
     checked = Scratch(spark).store(checked, name)
-    target = (target or _run_folder(spark, name)).rstrip("/")
+    target = (target or new_run_folder(spark, name)).rstrip("/")
     publish_snapshot(checked.where(condition), f"{target}/quarantine")
     publish_snapshot(checked.where(f"not ({condition})").drop("failed"), f"{target}/clean")
     return checked

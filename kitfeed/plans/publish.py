@@ -34,6 +34,11 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/kitfeed"
 
 
+def new_run_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run of a job, under the output root."""
+    return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

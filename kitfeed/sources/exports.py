@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kitfeed.functions import leading_number
+from kitfeed.sources.scratch import Scratch
 
 # One field: a quoted field, an unquoted field that does not start with a
 # quote and holds no comma, or nothing.
@@ -48,6 +49,12 @@ class Parsed:
     quarantine: DataFrame
 
 
+def row_schema(columns) -> T.StructType:
+    """The declared schema of parsed rows: file_name, line_no and the export's columns."""
+    kinds = {"text": T.StringType(), "int": T.IntegerType(), "number": T.DoubleType()}
+    return T.StructType([*QUARANTINE.fields[:2], *(T.StructField(n, kinds[k]) for n, k in columns)])
+
+
 def _line_pattern(n: int) -> str:
     return "^" + ",".join([FIELD] * n) + "$"
 
@@ -129,26 +136,30 @@ def export_as_active(rows: DataFrame) -> DataFrame:
 
 LINE_END = "\r\n"
 
+# Where a line stands: its file, the start of the part of the file that a task read, and its place there.
+PLACED_LINE = "_metadata.file_path as path", "_metadata.file_name as file_name", "_metadata.file_block_start as block", "value as line"
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """(file_name, line_no, line) of whole-file rows (file_name, value); a final line end closes the last line."""
-    body = F.when(F.col("value").endswith(LINE_END),
-                  F.expr(f"substring(value, 1, length(value) - {len(LINE_END)})")).otherwise(F.col("value"))
-    return files.select(
-        "file_name", F.posexplode(F.split(body, LINE_END, -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, line): lines of text files with their numbers, from 1.
 
-def read_export_files(spark, path: str, columns) -> Parsed:
-    """Parse CSV export files under ``path`` (one header line each, CRLF line ends) in batch.
-
-    Each file is read whole so that its lines keep their numbers; the file
-    is the unit of work, so an export is assumed to fit one task.
+    ``lines`` has the columns ``PLACED_LINE`` of Spark's text source, read with CRLF as the
+    line separator. Large files are read in parts by several tasks, each of which knows only the order of its own
+    lines. The lines are stored with that order; the number of lines in the parts before
+    gives each part its first number. So a file of any size is read in parallel, and no
+    task holds a whole file.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), "value"
-    )
-    return parse_export_lines(lines_of_files(files), columns)
+    placed = Scratch(lines.sparkSession).store(lines.withColumn("at", F.monotonically_increasing_id()), "lines")
+    parts = placed.groupBy("path", "block").agg(F.min("at").alias("first"), F.count("*").alias("size"))
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    return placed.join(parts.select("path", "block", "first", "start"), ["path", "block"]).select(
+        "file_name", (F.col("start") + F.col("at") - F.col("first") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_export_files(spark, path: str, columns) -> Parsed:
+    """Parse CSV export files under ``path`` (one header line each, CRLF line ends) in batch."""
+    return parse_export_lines(number_lines(spark.read.text(path, lineSep=LINE_END).selectExpr(*PLACED_LINE)), columns)
 
 
 def read_stock_export_files(spark, path: str) -> Parsed:

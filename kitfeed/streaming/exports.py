@@ -1,11 +1,10 @@
 """Streaming ingest of CSV export files landing in a folder.
 
-Each file is read whole as one row, split at CRLF into numbered lines and
-parsed with the same dialect and quarantine as the batch ingest. The file
-source's checkpoint records which files were processed, so each file is
-ingested once across restarts; rows and quarantined lines are written per
-micro-batch, and a replayed batch overwrites its own output. A file is the
-unit of work, so exports are assumed to fit one task each.
+The files of a micro-batch are read line by line, large ones in parts by several tasks,
+numbered and parsed with the same dialect and quarantine as the batch ingest. The file
+source's checkpoint records which files were processed, so each file is ingested once
+across restarts; rows and quarantined lines are written per micro-batch, and a replayed
+batch overwrites its own output.
 """
 
 from __future__ import annotations
@@ -13,32 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from kitfeed.sources.exports import QUARANTINE, STOCK_EXPORT_COLUMNS, lines_of_files, parse_export_lines
+from kitfeed.sources.exports import LINE_END, PLACED_LINE, QUARANTINE, STOCK_EXPORT_COLUMNS, number_lines, parse_export_lines, row_schema
 from kitfeed.streaming.tables import BatchLog
 
 
-
-def export_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """(file_name, value): the whole text of each file landing in ``folder``."""
-    return (
-        spark.readStream.format("text").option("wholetext", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(folder)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
-    )
-
-
-def _schema(columns) -> T.StructType:
-    kinds = {"text": T.StringType(), "int": T.IntegerType(), "number": T.DoubleType()}
-    return T.StructType(
-        [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
-        + [T.StructField(n, kinds[k]) for n, k in columns]
-    )
-
-
 @dataclass
 class ExportIngestJob:
     """Ingest export files from ``landing`` into ``target``/rows and ``target``/quarantine."""
@@ -52,7 +30,7 @@ class ExportIngestJob:
 
     @property
     def rows(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.target}/rows", _schema(self.columns))
+        return BatchLog(self.spark, f"{self.target}/rows", row_schema(self.columns))
 
     @property
     def quarantine(self) -> BatchLog:
@@ -62,11 +40,12 @@ class ExportIngestJob:
         rows, quarantine, columns = self.rows, self.quarantine, self.columns
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            parsed = parse_export_lines(lines_of_files(batch), columns)
+            parsed = parse_export_lines(number_lines(batch), columns)
             rows.write(parsed.rows, batch_id)
             quarantine.write(parsed.quarantine, batch_id)
 
-        stream = export_file_stream(self.spark, self.landing, self.max_files_per_trigger)
+        stream = self.spark.readStream.option("lineSep", LINE_END).option("maxFilesPerTrigger", self.max_files_per_trigger).text(self.landing)
+        stream = stream.selectExpr(*PLACED_LINE)
         q = (
             stream.writeStream.queryName("export_ingest")
             .option("checkpointLocation", self.checkpoint)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from kitfeed.sources.exports import stock_export_ingest
 from kitfeed.sources import exports as EX
 from kitfeed.sources.tables import Sources
@@ -31,19 +31,31 @@ def test_dialect_on_made_up_lines(spark):
 
 def test_files_read_in_batch_equal_the_line_table(spark, sf0001, scratch):
     lines = Sources(sf0001).read(spark, "stock_export_lines")
-    text = lines.groupBy("file_name").agg(
-        F.concat_ws("\r\n", F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                                        lambda x: x["line"])).alias("value")
-    )
     folder = f"{scratch}/export-files"
-    text.select("value", "file_name").write.partitionBy("file_name").option("lineSep", "\r\n").text(folder)
-    files = spark.read.text(folder, wholetext=True).select("file_name", "value")
-    parsed = EX.parse_export_lines(EX.lines_of_files(files), EX.STOCK_EXPORT_COLUMNS)
+    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    ordered.select("line", "file_name").write.partitionBy("file_name").option("lineSep", "\r\n").text(folder)
+    parsed = EX.read_stock_export_files(spark, folder)
     expected = EX.stock_export_ingest(lines)
-    assert Counter(rows_of(parsed.rows)) == Counter(rows_of(expected.rows))
-    assert Counter(rows_of(parsed.quarantine)) == Counter(rows_of(expected.quarantine))
-    direct = EX.read_stock_export_files(spark, folder)
-    assert direct.rows.count() == expected.rows.count()
+    assert Counter(rows_of(parsed.rows.drop("file_name"))) == Counter(rows_of(expected.rows.drop("file_name")))
+    assert Counter(rows_of(parsed.quarantine.drop("file_name"))) == Counter(rows_of(expected.quarantine.drop("file_name")))
+
+
+def test_lines_of_files_that_several_tasks_read(spark, scratch):
+    rng, want, folder = random.Random(1), {}, f"{scratch}/split-files"
+    os.makedirs(f"{folder}/b")
+    for name, count in (("a.csv", 700), ("b/a.csv", 90), ("empty.csv", 0), ("one.csv", 1)):
+        lines = ["".join(rng.choices("x\n,é", k=rng.choice([0, 1, 40, 300]))) for _ in range(count)]
+        with open(f"{folder}/{name}", "w", newline="", encoding="utf-8") as f:
+            f.writelines(f"{line}\r\n" for line in lines)
+        want |= {(count, i): line for i, line in enumerate(lines, 1)}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        table = spark.read.option("recursiveFileLookup", "true").text(folder, lineSep=EX.LINE_END).selectExpr(*EX.PLACED_LINE)
+        assert table.rdd.getNumPartitions() > 30
+        found = [(r.line_no, r.line) for r in EX.number_lines(table).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert Counter(found) == Counter((i, line) for (_, i), line in want.items())
 
 
 def test_empty_first_field_and_very_long_quoted_fields(spark):
