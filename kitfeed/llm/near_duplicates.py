@@ -12,13 +12,12 @@ and the classes are linked:
    most central class, the one whose values are the most common: edits of one text are
    closest to that text. So lists of any length give a number of pairs in proportion.
 3. The smallest values of two sketches' union estimate the similarity; pairs far below
-   the threshold end there, and the others are confirmed on their full sets.
-4. Confirmed links make components. While a round has found links, long lists that
-   still hold several components try their next central classes on the members of
-   other components. Each round's pairs grow in proportion to the lists.
-5. Then every long list that still holds several components is compared whole: it is
-   dealt into blocks, and each two blocks are compared at once, so no pair of a list is
-   left out. Only pairs of different components whose sketches are alike become rows.
+   the threshold end there, and the others are confirmed on their full sets. Confirmed
+   links make components.
+4. What is left of a long list are its members outside the list's main component. They
+   are compared with the whole list, dealt into blocks of bounded size, on full sets and
+   inside the tasks. No pair becomes a row: a task returns only links that join two
+   components, fewer than it has members.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitfeed.llm.words import hash_words, pieces, shingles
@@ -36,9 +35,8 @@ from kitfeed.operators.components import component_labels
 from kitfeed.sources.scratch import Scratch
 
 SHORT_LIST = 32
-LEADERS = 16  # per long list in each later round
-BLOCK = 1024  # members of a long list that are compared at once with as many others
-COLUMNS = 4096  # values that a comparison of two blocks takes at a time, 16 MB a side
+BLOCK_SETS, BLOCK_VALUES = 2048, 1 << 20  # most sets, and hashes in them, of a long list that a task compares with as many others
+COLUMNS = 4096  # hashes that are compared at a time, 32 MB a side
 MARGIN = 0.3  # an estimate from 64 values is off by more in one of a billion pairs
 
 
@@ -87,54 +85,78 @@ def confirmed_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return _with_hashes(pairs, sets).where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
-def common_values(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many values each sketch of ``left`` has in common with each of ``right``."""
-    values = np.intersect1d(np.concatenate(left), np.concatenate(right))
+def common_sizes(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each of the sets ``left`` has in common with each of ``right``."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    row, place = row[shared[place]], (np.cumsum(shared) - 1)[place[shared[place]]]
+    order = np.argsort(place, kind="stable")
+    row, place = row[order], place[order]
     common = np.zeros((len(left), len(right)), np.float32)
-    for at in range(0, len(values), COLUMNS):
-        some = values[at : at + COLUMNS]
-        sides = []
-        for sketches in (left, right):
-            flat, row = np.concatenate(sketches), np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
-            place = np.minimum(np.searchsorted(some, flat), len(some) - 1)
-            there = some[place] == flat
-            sides.append(np.zeros((len(sketches), len(some)), np.float32))
-            sides[-1][row[there], place[there]] = 1
-        common += sides[0] @ sides[1].T
+    for at in range(0, int(shared.sum()), COLUMNS):
+        some = slice(*np.searchsorted(place, [at, at + COLUMNS]))
+        marks = np.zeros((len(sets), COLUMNS), np.float32)
+        marks[row[some], place[some] - at] = 1
+        common += marks[left] @ marks[right].T
     return common
 
 
-def unlinked_pairs(members: DataFrame, sketches: DataFrame, k: int, percent: int) -> DataFrame:
-    """(a, b) rows for all members of a list that are in different components and have sketches alike.
+def joining_links(a: np.ndarray, b: np.ndarray, component: np.ndarray) -> np.ndarray:
+    """Which of the links between members ``a[i]`` and ``b[i]`` are enough to join all components that they join."""
+    root = {c: c for c in np.unique(component).tolist()}
 
-    ``members`` has (value, doc_id, component) rows, a list for each value.
+    def top(c: int) -> int:
+        while root[c] != c:
+            root[c] = c = root[root[c]]
+        return c
+
+    ends = np.sort(np.stack([component[a], component[b]]), axis=0)
+    _, first = np.unique(ends, axis=1, return_index=True)
+    kept = []
+    for i in first.tolist():
+        x, y = top(int(component[a[i]])), top(int(component[b[i]]))
+        if x != y:
+            root[max(x, y)] = min(x, y)
+            kept.append(i)
+    return np.array(kept, np.int64)
+
+
+def links_of_the_rest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) links that join the components within each list, as far as its full sets are similar.
+
+    ``members`` has (value, doc_id, size, component) rows, a list for each value. A list's
+    main component is the one with the most members; its members are linked already and
+    are compared with the others only.
     """
-    mixed = members.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high"))
-    dealt = members.join(mixed.where("low < high"), "value").withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("value", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id", "component")
+    parts = members.groupBy("value", "component").agg(F.count("*").alias("n"), F.sum("size").alias("hashes"))
+    blocks = lambda n, hashes: F.ceil(F.greatest(n / BLOCK_SETS, hashes / BLOCK_VALUES)).cast("int")
+    whole = parts.groupBy("value").agg(F.sum("n").alias("n"), F.sum("hashes").alias("hashes"), F.max(F.struct("n", "component", "hashes")).alias("main")).where("n > main.n")
+    whole = whole.select("value", F.col("main.component").alias("main"), blocks(F.col("n"), F.col("hashes")).alias("all"),
+                         blocks(F.col("n") - F.col("main.n"), F.col("hashes") - F.col("main.hashes")).alias("others"))
+    dealt = members.join(whole, "value").withColumn("hash", F.xxhash64("doc_id"))
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    deal = lambda n: F.pmod("hash", F.col(n)).cast("int")
+    left = dealt.select("value", "doc_id", "component", deal("all").alias("i"), F.explode(upto("others")).alias("j"), F.lit(False).alias("other"))
+    right = dealt.where("component <> main").select("value", "doc_id", "component", F.explode(upto("all")).alias("i"), deal("others").alias("j"), F.lit(True).alias("other"))
+    placed = left.unionAll(right).groupBy("value", "i", "j", "doc_id").agg(
+        F.first("component").alias("component"), F.max("other").alias("other"), (F.count("*") > F.max("other").cast("int")).alias("dealt"))
     kind = members.schema["doc_id"].dataType.simpleString()
 
-    def alike(group: pa.Table) -> pa.Table:
+    def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        ids, block = group.column("doc_id"), group.column("block").to_numpy()
+        ids, sets = group.column("doc_id").combine_chunks(), [h.values.to_numpy() for h in group.column("hashes")]
         component = group.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
-        hashes = [h.values.to_numpy() for h in group.column("hashes")]
-        sizes = np.array([len(h) for h in hashes])
-        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-        if group.column("i")[0] != group.column("j")[0] and block.min() == block.max():
-            left = left[:0]
-        a = b = left[:0]
-        if len(left) and (component != component[0]).any():
-            common = common_values([hashes[i] for i in left], [hashes[i] for i in right])
-            union = np.minimum(k, sizes[left][:, None] + sizes[right] - common)
-            near = (common >= (percent / 100 - MARGIN) * union) & (component[left][:, None] != component[right])
-            x, y = np.nonzero(near)
-            a, b = left[x], right[y]
-        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
-
-    found = dealt.join(sketches.select("doc_id", "hashes"), "doc_id").groupBy("value", "i", "j").applyInArrow(alike, f"a {kind}, b {kind}")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        left, right = (np.flatnonzero(group.column(c).to_numpy()) for c in ("dealt", "other"))
+        sizes = np.array([len(s) for s in sets])
+        common = common_sizes(sets, left, right)
+        alike = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+        x, y = np.nonzero(alike & (component[left][:, None] != component[right]))
+        a, b = left[x], right[y]
+        kept = joining_links(a, b, component)
+        return pa.table({"a": ids.take(pa.array(a[kept])), "b": ids.take(pa.array(b[kept]))})
+
+    return placed.join(sets.select("doc_id", "hashes"), "doc_id").groupBy("value", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, k: int = 64) -> DataFrame:
@@ -165,40 +187,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, k: int = 64)
     scratch.drop("rare")
 
     short, long = lists.where(F.col("members") <= SHORT_LIST), lists.where(F.col("members") > SHORT_LIST)
-    order = Window.partitionBy("value").orderBy(F.desc("central"), "doc_id")
     pairs = short.select("value", F.col("doc_id").alias("a")).join(short.select("value", F.col("doc_id").alias("b")), "value").where("a < b").select("a", "b")
     centre = long.groupBy("value").agg(F.max_by("doc_id", F.struct("central", "doc_id")).alias("a"))
     pairs = pairs.unionAll(long.join(centre, "value").where("a <> doc_id").select(F.least("a", "doc_id"), F.greatest("a", "doc_id")))
     texts = docs.select("doc_id", "text").join(lists.select("doc_id").distinct(), "doc_id")
     sets = scratch.store(shingle_sets(texts, n).dropDuplicates(["doc_id"]), "sets")
+    links = scratch.store(similar_pairs(scratch.store(pairs.distinct(), "pairs"), classes, sets, k, percent), "links")
+    labels = component_labels(links, "a", "b").withColumnRenamed("node", "doc_id")
+
+    members = long.join(labels, "doc_id", "left").join(sets.select("doc_id", F.col("n_shingles").alias("size")), "doc_id").select(
+        "value", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+    more = scratch.store(links_of_the_rest(scratch.store(members, "members"), sets, percent), "more_links")
+    if not more.isEmpty():
+        labels = component_labels(labels.select(F.col("doc_id").alias("a"), F.col("component").alias("b")).unionAll(more), "a", "b").withColumnRenamed("node", "doc_id")
 
-    links, labels, tried, round_ = None, None, None, 0
-    while True:
-        pairs = pairs.distinct() if tried is None else pairs.distinct().join(tried, ["a", "b"], "left_anti")
-        pairs = scratch.store(pairs, f"pairs{round_}")
-        tried = pairs if tried is None else tried.unionAll(pairs)
-        found = scratch.store(similar_pairs(pairs, classes, sets, k, percent), f"links{round_}")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionAll(found)
-        labels = scratch.store(component_labels(links, "a", "b").withColumnRenamed("node", "doc_id"), f"labels{round_}")
-        members = long.join(labels, "doc_id", "left").select("value", "doc_id", "central", F.coalesce("component", "doc_id").alias("component"))
-        leading = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADERS * (round_ + 1)).where(F.col("rank") > LEADERS * round_)
-        leading = leading.select("value", F.col("doc_id").alias("leader"), F.col("component").alias("led"))
-        pairs = members.join(leading, "value").where("component <> led").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
-        round_ += 1
-
-    members = long.select("value", "doc_id", F.col("doc_id").alias("component"))
-    if labels is not None:
-        members = long.join(labels, "doc_id", "left").select("value", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    rest = scratch.store(unlinked_pairs(members, classes, k, percent).join(tried, ["a", "b"], "left_anti"), "rest")
-    found = scratch.store(confirmed_pairs(rest, sets, percent), "last_links")
-    if not found.isEmpty():
-        labels = component_labels(found if links is None else links.unionAll(found), "a", "b").withColumnRenamed("node", "doc_id")
-
-    whole = classes.select("print", F.col("doc_id").alias("_class"))
-    if labels is not None:
-        whole = classes.select("print", "doc_id").join(labels, "doc_id", "left").select("print", F.coalesce("component", "doc_id").alias("_class"))
+    whole = classes.select("print", "doc_id").join(labels, "doc_id", "left").select("print", F.coalesce("component", "doc_id").alias("_class"))
     out = sketches.select("doc_id", "n_shingles", "print").join(whole, "print", "left")
     return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.col("_class"))).otherwise(
         F.col("doc_id")).alias("component_id"))
