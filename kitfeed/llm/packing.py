@@ -45,8 +45,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_pieces(batch, "text"):
-                ids = encoder(vocabulary).encode([t or "" for t in part.column("text").to_pylist()])
+            for part in text_pieces(batch, "text", 4 << 20):
+                ids = encoder(vocabulary).encode(part.column("text"))
                 row, start, held = [], [], []
                 for i, one in enumerate(ids):
                     one += end

@@ -179,5 +179,6 @@ def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") ->
             for part in pieces(batch, "text"):
                 scores = [sent.value.score(t or "") for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], [*part.schema.names, name])
+        sent.value.known = {}  # the worker lives on, and later steps need its memory
 
     return docs.mapInArrow(score, docs.limit(0).withColumn(name, F.lit(0.0)).schema)

@@ -29,8 +29,8 @@ TOKENIZER = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The folder's table. Rows go to Python in batches of 16 MB, so that long texts don't fill a worker."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    """The folder's table. Rows go to Python in batches of 4 MB, so that texts don't fill a worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -52,8 +52,8 @@ def token_stream(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataF
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = 0
         for batch in batches:
-            for part in pieces(batch, "text"):
-                ids = [np.append(np.frombuffer(b, "<u4"), end_id) for b in encoder(vocabulary).encode([t or "" for t in part.column("text").to_pylist()])]
+            for part in pieces(batch, "text", 4 << 20):
+                ids = [np.append(np.frombuffer(b, "<u4"), end_id) for b in encoder(vocabulary).encode(part.column("text"))]
                 if max(int(i.max()) for i in ids) >= 1 << 16:
                     raise ValueError("the tokenizer has ids of more than 16 bits")
                 sizes = np.array([len(i) for i in ids], np.int64)
