@@ -40,8 +40,8 @@ class Scratch:
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` once and return the table read back."""
-        df.write.parquet(f"{self.folder}/{name}")
+        """Write ``df`` once and return the table read back. Small row groups keep the writers' memory low."""
+        df.write.option("parquet.block.size", 32 << 20).parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
     def drop(self, name: str) -> None:
