@@ -85,7 +85,9 @@ def find_benchmark(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFra
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """The documents that hold no window of a benchmark item; columns as they came.
 
-    Rows that share a doc_id stay or go together; rows with a null doc_id stay.
+    Rows that share a doc_id stay or go together; rows with a null doc_id stay. The ids to
+    drop are stored first: while they are few, Spark sends them to the texts and no text moves.
     """
     gone = find_benchmark(docs, items, size).where("size(hits) > 0").select("doc_id").distinct()
+    gone = Scratch(docs.sparkSession).store(gone, "gone")
     return docs.join(gone, "doc_id", "left_anti")
