@@ -1,4 +1,4 @@
-"""Keyed snapshot tables that streaming jobs upsert into from foreachBatch.
+"""Tables that streaming jobs write from foreachBatch.
 
 Streaming aggregations run in update mode: each micro-batch emits the new
 running value of every key it touched. Upserting those rows by key is
@@ -9,22 +9,46 @@ values and the table stays exactly-once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kitfeed.plans.publish import committed_versions, merge_into_snapshot, read_snapshot
+from kitfeed.plans.publish import committed_versions, folder_exists, upsert
+from kitfeed.sources.scratch import Scratch
 
 
 class KeyedTable:
-    """A table of snapshot versions under ``root``, upserted by ``keys`` (nulls equal)."""
+    """A table under ``root``, upserted by ``keys`` (nulls equal).
 
-    def __init__(self, spark: SparkSession, root: str, keys, schema: T.StructType):
-        self.spark, self.root, self.keys, self.schema = spark, root.rstrip("/"), list(keys), schema
+    Rows lie in partitions by the hash of their key. An upsert reads and replaces only the
+    partitions that hold a changed key, with Spark's dynamic partition overwrite. Choose
+    more ``partitions`` for large tables: each is rewritten by one task. The partitions
+    are replaced one after another, so a reader at that moment can see some of them new
+    and others old; a stopped upsert is completed by the replayed micro-batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys, schema: T.StructType, partitions: int = 16):
+        self.spark, self.root, self.keys, self.schema, self.partitions = spark, root.rstrip("/"), list(keys), schema, partitions
+
+    def _stored(self) -> DataFrame:
+        full = T.StructType([*self.schema.fields, T.StructField("key_hash", T.IntegerType())])
+        if not folder_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(self.root)
 
     def upsert(self, rows: DataFrame) -> None:
-        merge_into_snapshot(self.spark, rows, self.root, self.keys, self.schema)
+        """Replace rows with the same key and add new ones; ``rows`` has one row per key."""
+        scratch = Scratch(self.spark)
+        key_hash = F.pmod(F.xxhash64(*self.keys), F.lit(self.partitions)).cast("int")
+        rows = scratch.store(rows.select(*self.schema.fieldNames(), key_hash.alias("key_hash")), "rows")
+        touched = [r.key_hash for r in rows.select("key_hash").distinct().collect()]  # at most ``partitions`` numbers
+        merged = upsert(self._stored().where(F.col("key_hash").isin(touched)), rows, self.keys)
+        merged = scratch.store(merged.repartition(max(1, len(touched)), "key_hash"), "merged")  # never overwrites what it reads
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("key_hash").parquet(self.root)
+        scratch.drop("rows")
+        scratch.drop("merged")
 
     def read(self) -> DataFrame:
-        return read_snapshot(self.spark, self.root, self.schema)
+        return self._stored().drop("key_hash")
 
 
 class BatchLog:
