@@ -4,7 +4,8 @@ Pages are read as a tree of open elements: a start tag closes what it cannot sta
 (a paragraph before a block, a list item before the next one, a cell before a row), an
 end tag closes what was left open inside. Elements that browsers do not show give no
 text. Blocks start new lines, paragraphs and headings are set apart by a blank line,
-list items get a mark and an indent, and the cells of a table line up in columns.
+list items get a mark and an indent, and the cells of a table line up in columns, also
+beside cells that span several columns or rows.
 """
 
 from __future__ import annotations
@@ -34,24 +35,40 @@ CLOSES = {
     "td": (CELLS, {"table"}), "th": (CELLS, {"table"}), "tr": ({"tr"}, {"table"}),
     **{g: ({"caption"} | ROWS, {"table"}) for g in ROWS},
 }
-HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
+def whole_number(value: str | None, default: int, least: int, most: int) -> int:
+    """An attribute's number within bounds, or the default where it has none."""
+    found = re.match(r"\s*([+-]?[0-9]{1,9})", value or "")
+    return min(most, max(least, int(found[1]))) if found else default
+
+
 class Layout(HTMLParser):
-    """Builds the text while reading. ``open`` holds (tag, hidden); ``texts`` the parts of the page and of open cells."""
+    """Builds the text while reading.
+
+    ``open`` holds (tag, hidden, whether its parent is invisible); ``texts`` the parts of
+    the page and of open cells, ``spans`` the columns and rows of these cells. ``taken``
+    tells for each open table up to which row a cell from above fills a column. What is in
+    a hidden element stays hidden, but an invisible one can hold visible elements.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, bool]] = []
         self.inside: dict[str, int] = {}
         self.texts: list[list[str]] = [[]]
+        self.spans: list[tuple[int, int]] = []
         self.tables: list[list[list[str]]] = []
+        self.taken: list[dict[int, int]] = []
         self.lists: list[int | None] = []
         self.hidden = 0
+        self.invisible = False
 
     def add(self, part: str) -> None:
-        if not self.hidden:
+        if not self.hidden and not (self.invisible and part.strip("\0\n")):
             self.texts[-1].append(part)
 
     def line(self, tag: str) -> None:
@@ -73,31 +90,35 @@ class Layout(HTMLParser):
         if tag == "br":
             self.add("\n")
             return
+        values = dict(attrs)
         if tag in ("ul", "ol"):
-            self.lists.append(0 if tag == "ol" else None)
+            self.lists.append(whole_number(values.get("start"), 1, -(10**9), 10**9) - 1 if tag == "ol" else None)
         if tag in BLOCK:
             self.line(tag)
         elif tag in OWN_LINE:
             self.add("\n")
-        values = dict(attrs)
         if tag in VOID:
             return
         hidden = tag in UNSEEN or "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style") or ""))
-        self.open.append((tag, hidden))
+        self.open.append((tag, hidden, self.invisible))
+        if shown := VISIBILITY.findall(values.get("style") or ""):
+            self.invisible = shown[-1].lower() != "visible"
         self.inside[tag] = self.inside.get(tag, 0) + 1
         self.hidden += hidden
         if tag == "li":
             mark = "- "
             if self.lists and self.lists[-1] is not None:
-                self.lists[-1] += 1
+                self.lists[-1] = whole_number(values.get("value"), self.lists[-1] + 1, -(10**9), 10**9)
                 mark = f"{self.lists[-1]}. "
             self.add("\1" * (2 * max(0, len(self.lists) - 1)) + mark)
         elif tag == "table":
             self.tables.append([])
+            self.taken.append({})
         elif tag == "tr" and self.tables:
             self.tables[-1].append([])
         elif tag in CELLS and self.tables:
             self.texts.append([])
+            self.spans.append((whole_number(values.get("colspan"), 1, 1, 1000), whole_number(values.get("rowspan"), 1, 1, 65534)))
 
     def handle_endtag(self, tag: str) -> None:
         part = tag in CELLS | ROWS | {"tr"}
@@ -115,18 +136,28 @@ class Layout(HTMLParser):
             if self.open[i][0] in stop:
                 return
 
-    def leave(self, tag: str, hidden: bool) -> None:
+    def place(self, text: str, columns: int, rows: int) -> None:
+        """Put a cell in the table's last row, after the columns that cells from above fill."""
+        row, taken, at = self.tables[-1][-1], self.taken[-1], len(self.tables[-1]) - 1
+        while taken.get(len(row), -1) >= at:
+            row.append("")
+        if rows > 1:
+            taken.update((len(row) + i, at + rows - 1) for i in range(columns))
+        row += [text, *[""] * (columns - 1)]
+
+    def leave(self, tag: str, hidden: bool, invisible: bool) -> None:
         self.inside[tag] -= 1
         if tag in CELLS and self.tables and len(self.texts) > 1:
             text = " ".join(laid_out(self.texts.pop()).split())
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.tables[-1][-1].append(text)
+            self.place(text, *self.spans.pop())
         elif tag == "table":
+            self.taken.pop()
             rows = [r for r in self.tables.pop() if any(r)]
             widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
             for row in rows:
-                self.add("\n" + "  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip().replace(" ", "\1"))
+                self.add("\n" + "  ".join(c.ljust(w) for c, w in zip(row, widths) if w).rstrip().replace(" ", "\1"))
         if tag in BLOCK:
             self.line(tag)
         elif tag in OWN_LINE:
@@ -134,6 +165,7 @@ class Layout(HTMLParser):
         if tag in ("ul", "ol"):
             self.lists.pop()
         self.hidden -= hidden
+        self.invisible = invisible
 
     def handle_data(self, data: str) -> None:
         if SPACES.sub("", data):
