@@ -6,11 +6,13 @@ import datetime as dt
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kitfeed.operators import learning as ML
 from kitfeed.operators.reports import active_raw
+from kitfeed.operators import similarity as SI
 from kitfeed.operators.similarity import similar_names
 from kitfeed.plans import jobs as J
 from kitfeed.sources.tables import PRODUCT_DETAILS, STOCK_LEVELS, Sources
@@ -62,6 +64,17 @@ def test_similarity_join_finds_every_pair_of_short_and_long_names(spark, thresho
     assert sorted((r.l, r.r) for r in got.collect()) == sorted(want)
 
 
+def test_numbered_names_meet_few_others(spark):
+    names = spark.range(0, 30000, 7).select(F.format_string("SHK-%09d", "id").alias("name"), F.col("id"))
+    names = names.select("id", F.transform(SI.trigrams(F.col("name")), lambda g: F.xxhash64(g)).alias("grams"))
+    counts = names.select(F.explode("grams").alias("g")).groupBy(F.pmod("g", F.lit(SI.BUCKETS)).alias("b")).count().collect()
+    weights = np.zeros(SI.BUCKETS)
+    for bucket, n in counts:
+        weights[bucket] = n
+    left, right = (SI._keys(names, weights, 0.8, side) for side in (True, False))
+    assert left.join(right, "key").count() < 100 * names.count()
+
+
 def test_impute_cost_beats_median_on_held_out_rows(spark, sf001):
     products = Sources(sf001).read(spark, "product_details")
     train = ML.cost_training_rows(products).withColumn("_u", F.rand(42))
