@@ -158,20 +158,19 @@ def match_orphan_stock_names(orphans: DataFrame, products: DataFrame, stock_stat
     Otherwise the part with the highest trigram similarity at or above the
     threshold is taken, when it is the only one with that similarity.
     """
-    o = orphans.where(F.col("name") != "")
+    scratch = Scratch(orphans.sparkSession)
+    o = scratch.store(orphans.where(F.col("name") != ""), "orphans")
     parts = products.select("part").where(F.col("part").isNotNull()).distinct()
     ok = o.select("name", part_key(F.trim("name")).alias("_nk"))
     pk = parts.select("part", part_key("part").alias("_pk"))
     by_key = ok.join(pk, ci("_nk") == ci("_pk")).groupBy("name").agg(F.min("part").alias("part")).select(
         "name", "part", F.lit(1.0).alias("score"), F.lit("part_key").alias("method")
     )
+    by_key = scratch.store(by_key, "by_key")
     sim = similar_names(o.join(by_key, "name", "left_anti"), "name", parts, "part", threshold)
-    best = sim.groupBy("name").agg(F.max("similarity").alias("_best"))
-    ties = sim.join(best.select("name", "_best"), "name").where(F.col("similarity") == F.col("_best")).groupBy(
-        "name").agg(F.count("*").alias("_ties"), F.min("part").alias("_tp"))
-    by_sim = best.join(ties, "name").where(F.col("_ties") == 1).select(
-        "name", F.col("_tp").alias("part"), F.col("_best").alias("score"), F.lit("trigram").alias("method")
-    )
+    levels = sim.groupBy("name", "similarity").agg(F.count("*").alias("n"), F.min("part").alias("part"))
+    best = levels.groupBy("name").agg(F.max(F.struct("similarity", "n", "part")).alias("best")).where("best.n = 1")
+    by_sim = best.select("name", "best.part", F.col("best.similarity").alias("score"), F.lit("trigram").alias("method"))
     matched = by_key.unionByName(by_sim)
     return matched.join(stock_stats, "name", "left").select(
         F.col("name").alias("orphan_name"), "part", "score", "method", "stock_rows", "total_qty"
