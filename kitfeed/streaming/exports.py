@@ -26,7 +26,7 @@ class ExportIngestJob:
     target: str
     checkpoint: str
     columns: tuple = STOCK_EXPORT_COLUMNS
-    max_files_per_trigger: int = 1
+    max_bytes_per_trigger: int = 1 << 30  # by size, since many small files take one micro-batch as well as one large file
 
     @property
     def rows(self) -> BatchLog:
@@ -44,7 +44,7 @@ class ExportIngestJob:
             rows.write(parsed.rows, batch_id)
             quarantine.write(parsed.quarantine, batch_id)
 
-        stream = self.spark.readStream.option("lineSep", LINE_END).option("maxFilesPerTrigger", self.max_files_per_trigger).text(self.landing)
+        stream = self.spark.readStream.option("lineSep", LINE_END).option("maxBytesPerTrigger", self.max_bytes_per_trigger).text(self.landing)
         stream = stream.selectExpr(*PLACED_LINE)
         q = (
             stream.writeStream.queryName("export_ingest")

@@ -9,6 +9,7 @@ from collections import Counter
 from kitfeed.sources.exports import stock_export_ingest
 from kitfeed.sources import exports as EX
 from kitfeed.sources.tables import Sources
+from kitfeed.streaming.exports import ExportIngestJob
 from tests.oracle import rows_of
 
 
@@ -66,3 +67,15 @@ def test_empty_first_field_and_very_long_quoted_fields(spark):
     parsed = stock_export_ingest(df)
     assert {r.line_no: r.item for r in parsed.rows.collect()} == {2: "", 3: long, 4: '"' * 50_000, 5: ""}
     assert [r.reason for r in parsed.quarantine.collect()] == ["field_count_3"]
+
+
+def test_many_small_files_are_ingested_in_one_batch(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(5):
+        (landing / f"{i}.csv").write_bytes(b"Item,Location,Sublocation,Serial,Quantity\r\nA-1,WH01,,,%d\r\n" % i)
+    job = ExportIngestJob(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    job.run()
+    rows = job.rows.read().collect()
+    assert sorted(r.qty for r in rows) == [0, 1, 2, 3, 4]
+    assert len({r.batch_id for r in rows}) == 1
