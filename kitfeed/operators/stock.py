@@ -19,6 +19,8 @@ from kitfeed.operators.rules import Rules
 # How the stock of a name is figured when it has several records.
 POLICIES = ("min", "sum")
 
+SHARE = 5_000_000  # about how many rows of one item are joined at a time
+
 
 def active_inventory(stock_levels: DataFrame) -> DataFrame:
     """Active stock records (is_active > 0) with '' for a missing name or location and 0 for quantity."""
@@ -95,14 +97,20 @@ def catalogue_rows(kept: DataFrame, figures: DataFrame) -> DataFrame:
 def product_stock(products: DataFrame, active: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Catalogue rows joined to every matching active stock record (one row per pair).
 
-    A product without a match gives one row with item null and qty 0. The join
-    with the stock records is an inner join on exact item text, so adaptive
-    execution can split a name that holds a large share of the records; products
-    without any match are added by an anti join.
+    A product without a match gives one row with item null and qty 0; these are added by
+    an anti join. The records of an item that gives very many rows are dealt into shares,
+    and its products join each share, so that several tasks have a part of them.
     """
     kept = kept_products(products, rules)
     pairs = match_names(kept, "part", active, "item")
-    matched = kept.join(pairs, "part").join(active.select("item", "qty"), "item")
+    records = active.select("item", "qty")
+    wanted = kept.join(pairs, "part")
+    sizes = records.groupBy("item").agg(F.count("*").alias("n")).join(wanted.groupBy("item").agg(F.count("*").alias("m")), "item")
+    large = F.broadcast(sizes.select("item", F.ceil(F.col("n") * F.col("m") / SHARE).alias("shares")).where("shares > 1"))
+    shares = F.coalesce("shares", F.lit(1))
+    dealt = records.join(large, "item", "left").select("item", "qty", F.pmod(F.monotonically_increasing_id(), shares).alias("share"))
+    wanted = wanted.join(large, "item", "left").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
+    matched = wanted.join(dealt, ["item", "share"])
     unmatched = kept.join(pairs.select("part").distinct(), "part", "left_anti").select(
         "*", F.lit(None).cast("string").alias("item"), F.lit(0.0).alias("qty")
     )
